@@ -354,6 +354,14 @@ CHECK_RELATIONSHIPS_SQL = _with(SILVER_CTES) + "\n" + "\nUNION ALL\n".join(
     ]
 )
 
+PRICE_ELASTICITY_BY_CATEGORY_SQL = _with(SILVER_CTES) + """
+SELECT p.cd_categoria, COUNT(*) AS qt_obs,
+       regr_slope(ln(CAST(s.qt_itens AS DOUBLE)),
+                  ln(CAST(s.vl_preco_unitario AS DOUBLE) / CAST(p.vl_preco_atual AS DOUBLE))) AS vl_elasticidade
+FROM sv s JOIN sp p ON s.id_produto = p.id_produto
+WHERE s.qt_itens > 0 AND s.vl_preco_unitario > 0 AND p.vl_preco_atual > 0
+GROUP BY p.cd_categoria"""
+
 #: Query name -> SQL, for the reports that SQL can state exactly.
 BY_QUERY = {
     "conform_customers": CONFORM_CUSTOMERS_SQL,
@@ -384,4 +392,5 @@ BY_QUERY = {
     "check_unique": CHECK_UNIQUE_SQL,
     "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
     "check_relationships": CHECK_RELATIONSHIPS_SQL,
+    "price_elasticity_by_category": PRICE_ELASTICITY_BY_CATEGORY_SQL,
 }

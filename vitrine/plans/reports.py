@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import analytics as A
+from vitrine.operators import approx as X
 from vitrine.operators import conform as C
 from vitrine.operators import marts as M
+from vitrine.operators import models as ML
 from vitrine.operators import quality as Q
 from vitrine.sources import tables as T
 
@@ -175,3 +177,34 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
 
 def label_variant_report(spark: SparkSession, root: str) -> DataFrame:
     return Q.label_variant_report(check_accepted_values(spark, root))
+
+
+# ------------------------------------------------------------------ estimates and models
+
+
+def approx_distinct_customers_by_channel_month(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_distinct_customers_by_channel_month(silver_sales(spark, root))
+
+
+def approx_quote_price_median(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_quote_price_median(silver_quotes(spark, root))
+
+
+def approx_top_products_by_units(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_top_products_by_units(silver_sales(spark, root))
+
+
+def sampled_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return X.sampled_category_revenue(silver_sales(spark, root), silver_products(spark, root))
+
+
+def price_elasticity_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return ML.price_elasticity_by_category(silver_sales(spark, root), silver_products(spark, root))
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    return ML.customer_segments_kmeans(silver_sales(spark, root), silver_customers(spark, root))
+
+
+def daily_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return ML.daily_revenue_forecast(channel_daily_revenue(spark, root))
