@@ -58,18 +58,27 @@ def read_ledger(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, lake_root: str) -> DataFrame:
     """One row per processed file: ``id_remessa, dt_carga, nm_arquivo, st_carga, flg_contrato, qt_linhas``."""
-    return read_ledger(spark, lake_root).select(
-        "id_remessa", "dt_carga", "nm_arquivo", "st_carga", "flg_contrato", "qt_linhas"
-    ).dropDuplicates(["id_remessa", "nm_arquivo"])
+    latest = read_ledger(spark, lake_root).groupBy("id_remessa", "nm_arquivo").agg(
+        F.max_by(F.struct("dt_carga", "st_carga", "flg_contrato", "qt_linhas"), "inserted_at").alias("_e")
+    )
+    return latest.select(
+        "id_remessa", "_e.dt_carga", "nm_arquivo", "_e.st_carga", "_e.flg_contrato", "_e.qt_linhas"
+    )
 
 
 class Deliveries:
     """Parsed view of the delivery folders under a landing root."""
 
-    def __init__(self, spark: SparkSession, landing_root: str, skip: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing_root: str,
+        skip: DataFrame | None = None,
+        only: list[int] | None = None,
+    ):
         self.spark = spark
-        files = D.list_delivery_files(spark, landing_root)
-        lines = D.read_delivery_lines(spark, landing_root)
+        files = D.list_delivery_files(spark, landing_root, only)
+        lines = D.read_delivery_lines(spark, landing_root, only)
         if skip is not None:
             files = files.join(skip, "id_remessa", "left_anti")
             lines = lines.join(skip, "id_remessa", "left_anti")
@@ -107,6 +116,10 @@ class Deliveries:
         )
 
 
+def _stem(file_name: str) -> str:
+    return file_name[: -len(".csv")] if file_name.endswith(".csv") else file_name
+
+
 def _typed(parsed: DataFrame, dataset: str, header: list[str] | None) -> DataFrame:
     if dataset in K.CONTRACTS:
         return K.typed_rows(parsed, dataset)
@@ -122,12 +135,18 @@ def daily_ingest(
     overwrite: bool = True,
     source_label: str = B.SOURCE_LABEL,
     stop_after_writes: int | None = None,
+    only: list[int] | None = None,
 ) -> DataFrame:
-    """Ingest every pending delivery; return the report of all processed files."""
+    """Ingest every pending delivery; return the report of all processed files.
+
+    ``only`` restricts the run to some delivery ids (their folders alone are
+    listed and read); deliveries already in the ledger are always skipped.
+    ``stop_after_writes`` stops the run after that many dataset writes.
+    """
     load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
     ledger = read_ledger(spark, lake_root)
     done = ledger.select("id_remessa").distinct()
-    batch = Deliveries(spark, landing_root, skip=done)
+    batch = Deliveries(spark, landing_root, skip=done, only=only)
     # Parsed lines are reused by the gate and by every dataset's write:
     # a reliable checkpoint in the shared folder cuts the lineage once.
     batch.parsed = batch.parsed.checkpoint()
@@ -161,9 +180,9 @@ def daily_ingest(
 
     by_dataset: dict[str, list] = defaultdict(list)
     for r in previous:
-        by_dataset[r["nm_arquivo"][:-4] if r["nm_arquivo"].endswith(".csv") else r["nm_arquivo"]].append((r, False))
+        by_dataset[_stem(r["nm_arquivo"])].append((r, False))
     for r in new_loaded:
-        by_dataset[r["nm_arquivo"][:-4] if r["nm_arquivo"].endswith(".csv") else r["nm_arquivo"]].append((r, True))
+        by_dataset[_stem(r["nm_arquivo"])].append((r, True))
 
     for dataset in sorted(by_dataset):
         entries = by_dataset[dataset]

@@ -56,7 +56,7 @@ def publish_silver(spark: SparkSession, layers: dict = LAYERS) -> list[str]:
 
 
 def _save(df: DataFrame, db: str, name: str) -> None:
-    df.write.mode("overwrite").format("parquet").saveAsTable(_q(db, name))
+    B.save_table(df, db, name, "replace")
 
 
 def publish_marts(spark: SparkSession, layers: dict = LAYERS) -> None:

@@ -32,6 +32,20 @@ def ensure_namespace(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
 
 
+def save_table(df: DataFrame, database: str, table: str, mode: str = "replace") -> str:
+    """Write ``df`` as table ``database.table`` stored in the database's folder.
+
+    The table's path is given explicitly, so replacing it also works when a
+    previous catalog lost track of a table whose files are still there.
+    """
+    spark = df.sparkSession
+    ensure_namespace(spark, database)
+    location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    name = f"`{database}`.`{table}`"
+    df.write.mode(MODES[mode]).format("parquet").option("path", f"{location}/{table}").saveAsTable(name)
+    return name
+
+
 def load_table(
     df: DataFrame,
     table: str,
@@ -45,12 +59,8 @@ def load_table(
     ``replace`` replaces rows and schema, ``append`` adds rows, ``fail``
     raises when the table exists and writes nothing.
     """
-    spark = df.sparkSession
-    ensure_namespace(spark, database)
     load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
-    name = f"`{database}`.`{table}`"
-    add_audit_columns(df, load_ts, source_label).write.mode(MODES[mode]).format("parquet").saveAsTable(name)
-    return name
+    return save_table(add_audit_columns(df, load_ts, source_label), database, table, mode)
 
 
 def set_origin(spark: SparkSession, table: str, day: dt.date, delivery: int | None, rows: int) -> None:

@@ -40,13 +40,18 @@ def _partition_columns(df: DataFrame) -> list[Column]:
     return [F.col("id_remessa").cast("long").alias("id_remessa"), F.col("dt_carga").cast("date").alias("dt_carga")]
 
 
-def list_delivery_files(spark: SparkSession, root: str) -> DataFrame:
+def _only(df: DataFrame, only: list[int] | None) -> DataFrame:
+    """Keep the given deliveries; a filter on the folder column prunes the others unread."""
+    return df if only is None else df.where(F.col("id_remessa").isin(list(only)))
+
+
+def list_delivery_files(spark: SparkSession, root: str, only: list[int] | None = None) -> DataFrame:
     """One row per CSV file: ``id_remessa, dt_carga, nm_arquivo, path, qt_bytes``.
 
     File contents are not read: the binary-file source only lists the files
     when its ``content`` column is not selected.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", _CSV_GLOB).load(root)
+    files = _only(spark.read.format("binaryFile").option("pathGlobFilter", _CSV_GLOB).load(root), only)
     return files.select(
         *_partition_columns(files),
         F.element_at(F.split("path", "/"), -1).alias("nm_arquivo"),
@@ -55,16 +60,14 @@ def list_delivery_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_delivery_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_delivery_lines(spark: SparkSession, root: str, only: list[int] | None = None) -> DataFrame:
     """Every line of every delivery file, numbered from 1 within its file.
 
     Columns: ``id_remessa, dt_carga, nm_arquivo, path, nr_linha, tx_linha``.
     Lines are split on ``\\n`` only, so a carriage return stays in the text.
     """
     raw = (
-        spark.read.option("lineSep", "\n")
-        .option("pathGlobFilter", _CSV_GLOB)
-        .text(root)
+        _only(spark.read.option("lineSep", "\n").option("pathGlobFilter", _CSV_GLOB).text(root), only)
         .select(
             "id_remessa",
             "dt_carga",
