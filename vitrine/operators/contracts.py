@@ -104,8 +104,10 @@ def typed_value(value: Column, type_name: str) -> Column:
 
 def field_of(header: Column, values: Column, name: str) -> Column:
     """The value of column ``name`` in a parsed line, by its header position."""
-    pos = F.array_position(header, F.lit(name))
-    return F.when(pos > 0, F.element_at(values, pos.cast("int")))
+    pos = F.array_position(header, F.lit(name)).cast("int")
+    # try_element_at: a ragged line may be shorter than the header, and Spark
+    # may evaluate the lookup before the guard.
+    return F.when(pos > 0, F.try_element_at(values, F.greatest(pos, F.lit(1))))
 
 
 def gate_report(parsed: DataFrame, headers: DataFrame) -> DataFrame:
@@ -179,7 +181,7 @@ def typed_rows(parsed: DataFrame, dataset: str) -> DataFrame:
 
 def text_rows(parsed: DataFrame, header: list[str]) -> DataFrame:
     """Data lines of a dataset without a contract: every header column as text."""
-    cols = [F.element_at("campos", i + 1).alias(name) for i, name in enumerate(header)]
+    cols = [F.try_element_at("campos", F.lit(i + 1)).alias(name) for i, name in enumerate(header)]
     return parsed.select("id_remessa", "dt_carga", "nm_arquivo", "nr_linha", *cols)
 
 

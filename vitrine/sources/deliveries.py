@@ -154,7 +154,7 @@ def csv_fields(parsed: DataFrame) -> DataFrame:
         "nm_arquivo",
         "nr_linha",
         (F.col("_pos") + 1).cast("int").alias("nr_campo"),
-        F.when(F.col("_pos") < F.size("cabecalho"), F.element_at("cabecalho", F.col("_pos") + 1)).alias("nm_coluna"),
+        F.try_element_at("cabecalho", (F.col("_pos") + 1).cast("int")).alias("nm_coluna"),
         "tx_valor",
         "nr_campos",
     )
