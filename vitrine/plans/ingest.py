@@ -29,6 +29,7 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from vitrine.operators import contracts as K
 from vitrine.sources import bronze as B
@@ -325,6 +326,9 @@ def lake_day_listing(spark: SparkSession, lake_root: str, day: dt.date) -> DataF
 def read_sales_snapshots(spark: SparkSession, lake_root: str) -> DataFrame:
     """Every stored sales snapshot with its load day (a sale appears once per day stored)."""
     cols = [f.name for f in K.CONTRACTS["vendas"]]
+    if "vendas" not in L.list_datasets(spark, lake_root):
+        schema = StructType([StructField("dt_carga", DateType())] + list(K.contract_schema("vendas").fields))
+        return spark.createDataFrame([], schema)
     return L.read_snapshots(spark, lake_root, "vendas").select("dt_carga", *cols)
 
 
@@ -343,10 +347,9 @@ def csv_to_parquet(spark: SparkSession, landing_root: str, out_root: str, datase
     cols = [f.name for f in K.CONTRACTS[dataset]]
     typed = K.typed_rows(target, dataset).select("id_remessa", "nr_linha", *cols)
     typed.repartition("id_remessa").write.mode("overwrite").partitionBy("id_remessa").parquet(out_root)
-    if not L.path_exists(spark, out_root):
-        return typed.limit(0)
-    back = spark.read.parquet(out_root)
-    return back.select(F.col("id_remessa").cast("long").alias("id_remessa"), "nr_linha", *cols)
+    schema = K.contract_schema(dataset).add("nr_linha", IntegerType()).add("id_remessa", LongType())
+    back = spark.read.schema(schema).parquet(out_root)
+    return back.select("id_remessa", "nr_linha", *cols)
 
 
 def load_audit_summary(report: DataFrame, routing: DataFrame) -> DataFrame:
