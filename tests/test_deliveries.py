@@ -86,7 +86,7 @@ def test_gate_reports_every_violation(spark, landing):
         ("canal", "coluna_extra"): 1,
         ("extra", "coluna_extra"): 1,
         ("id_venda", "nulo"): 1,
-        ("quantidade", "tipo"): 2,
+        ("quantidade", "tipo"): 1,
         ("preco_unitario", "tipo"): 1,
     }
 

@@ -87,16 +87,15 @@ def conforms(value: Column, type_name: str) -> Column:
     """Whether a non-null text value is of ``type_name`` (strings always are)."""
     if type_name == "string":
         return F.lit(True)
-    text = F.trim(value)
-    ok = text.rlike(TYPE_PATTERNS[type_name])
-    if type_name == "bigint":
-        # Digits beyond the 64-bit range are not a bigint either.
-        ok = ok & text.try_cast("bigint").isNotNull()
-    return ok
+    return F.trim(value).rlike(TYPE_PATTERNS[type_name])
 
 
 def typed_value(value: Column, type_name: str) -> Column:
-    """A conforming text value as its contract type (text is kept as is)."""
+    """A conforming text value as its contract type (text is kept as is).
+
+    Digits beyond the 64-bit range conform but cannot be stored; the ANSI
+    cast then fails the job rather than storing a wrong number.
+    """
     if type_name == "string":
         return value
     return F.trim(value).cast(SPARK_TYPES[type_name])
