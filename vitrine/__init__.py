@@ -12,3 +12,12 @@ Spark's own operators, so the same code runs on a laptop or a cluster.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Python workers (the few pandas
+# UDFs) travel with the job by value, so executors need not have the package
+# installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
