@@ -125,3 +125,33 @@ def test_repeated_product_row_doubles_its_revenue(spark):
     s, p = C.conform_sales(f["vendas"]), C.conform_products(f["produtos"])
     rows = {r.id_produto: r for r in M.product_revenue_ranking(s, p).collect()}
     assert rows["p1"].vl_receita == D("800.0000") and rows["p1"].qt_vendas == 4
+
+
+def test_check_suite_counts_seeded_faults(spark):
+    from fixtures import CLIENTES, PRODUTOS, VENDAS
+    from vitrine.operators import quality as Q
+    from vitrine.plans import reports as R
+    import tempfile
+    from fixtures import write_tables
+
+    # Made-up faults: a repeated product, a variant category, an empty channel,
+    # a sale of an unknown product and a repeated sale id.
+    rows = {
+        "produtos": PRODUTOS + [PRODUTOS[0], ("p5", "Vaso", "Audio", None, 10.0, "2024-01-01 00:00:00")],
+        "vendas": VENDAS + [("v5", "2025-01-02 10:00:00", "c1", "p9", None, 1, 5.0), VENDAS[0]],
+        "clientes": CLIENTES,
+    }
+    root = write_tables(spark, tempfile.mkdtemp(prefix="vitrine-tables-"), rows)
+    report = {(r.nm_tabela, r.nm_coluna, r.nm_teste): (r.qt_falhas, r.st_resultado)
+              for r in R.check_suite(spark, root).collect()}
+    assert len(report) == 62
+    assert report[("silver_produtos", "id_produto", "unique")] == (1, "fail")
+    assert report[("silver_vendas", "id_venda", "unique")] == (1, "fail")
+    assert report[("silver_produtos", "cd_categoria", "accepted_values")] == (1, "fail")
+    assert report[("silver_vendas", "cd_canal", "not_null")] == (1, "fail")
+    assert report[("silver_vendas", "cd_canal", "accepted_values")] == (0, "pass")
+    assert report[("silver_vendas", "id_produto", "relationships")] == (1, "fail")
+    assert report[("silver_vendas", "id_cliente", "relationships")] == (0, "pass")
+    assert report[("silver_produtos", "nm_produto", "not_null")] == (0, "pass")
+    assert report[("gold_ranking_produtos", "nr_rank_receita", "unique")][1] in ("pass", "warn")
+    assert Q.declared_suite().checks[0].test == "not_null"

@@ -9,9 +9,9 @@ offending rows. Four kinds are declared:
   comparison: case, spaces, accents and Unicode form all matter);
 * ``relationships``: child rows whose non-null key has no parent row.
 
-All not-null counts of one table come from a single aggregate, and the
-suite's per-check results are unioned into one DataFrame, so a whole suite
-runs as one Spark job.
+All not-null, accepted-values and relationship counts of one table come
+from a single aggregate, and the suite's per-check results are unioned into
+one DataFrame, so a whole suite runs as one Spark job.
 """
 
 from __future__ import annotations
@@ -210,48 +210,72 @@ def check_relationships(silver: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def _table_pass(df: DataFrame, table: str, checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
+    """Not-null, accepted-values and relationship checks of one table in one pass.
+
+    Each parent's distinct keys are left-joined with a flag (one row per key,
+    so the child's rows never multiply); one aggregate then counts nulls,
+    distinct rejected values and rows without a parent for every check.
+    """
+    rows = df
+    aggs = []
+    for i, ch in enumerate(checks):
+        c = F.col(ch.column)
+        if ch.test == "not_null":
+            aggs.append(F.count_if(c.isNull()).alias(f"_r{i}"))
+        elif ch.test == "accepted_values":
+            rejected = F.when(c.isNotNull() & ~c.isin(list(ch.values)), c)
+            aggs.append(F.count_distinct(rejected).alias(f"_r{i}"))
+        elif ch.test == "relationships":
+            parent, pcol = ch.parent
+            keys = (
+                tables[parent]
+                .select(F.col(pcol).alias(f"_k{i}"))
+                .where(F.col(f"_k{i}").isNotNull())
+                .distinct()
+                .withColumn(f"_ok{i}", F.lit(True))
+            )
+            rows = rows.join(keys, rows[ch.column] == keys[f"_k{i}"], "left")
+            aggs.append(F.count_if(c.isNotNull() & F.col(f"_ok{i}").isNull()).alias(f"_r{i}"))
+    agg = rows.agg(*aggs)
+    stack = ", ".join(
+        f"'{ch.column}', '{ch.test}', CAST(`_r{i}` AS BIGINT), {str(ch.warn).lower()}" for i, ch in enumerate(checks)
+    )
+    return agg.selectExpr(
+        f"'{table}' AS nm_tabela", f"stack({len(checks)}, {stack}) AS (nm_coluna, nm_teste, qt_falhas, _warn)"
+    )
+
+
 def run_suite(tables: dict[str, DataFrame], suite: Suite) -> DataFrame:
     """Run every check of ``suite`` over ``tables``; one row per check.
 
     ``qt_falhas`` counts offending rows (not_null, relationships) or values
     (unique, accepted_values). ``st_resultado`` is ``pass`` at zero, else
     ``fail``, or ``warn`` for a warning check. All checks run even when some
-    fail, and all run in one job.
+    fail, and all run in one job: per table, one pass answers its not-null,
+    accepted-values and relationship checks, and each uniqueness check is
+    one grouping of its key.
     """
     parts: list[DataFrame] = []
-    by_table: dict[str, list[str]] = {}
-    for ch in suite.checks:
-        if ch.test == "not_null":
-            by_table.setdefault(ch.table, []).append(ch.column)
-    for table, cols in by_table.items():
-        parts.append(
-            null_counts(tables[table], table, cols).select(
-                "nm_tabela", "nm_coluna", F.lit("not_null").alias("nm_teste"), "qt_falhas", F.lit(False).alias("_warn")
-            )
-        )
+    by_table: dict[str, list[Check]] = {}
     for ch in suite.checks:
         if ch.test == "unique":
             found = repeated_values(tables[ch.table], ch.table, ch.column)
-        elif ch.test == "accepted_values":
-            found = rejected_values(tables[ch.table], ch.table, ch.column, list(ch.values))
-        elif ch.test == "relationships":
-            parent, pcol = ch.parent
-            found = orphan_rows(tables[ch.table], ch.table, ch.column, tables[parent], pcol)
-        else:
-            continue
-        parts.append(
-            found.agg(F.count(F.lit(1)).alias("qt_falhas")).select(
-                F.lit(ch.table).alias("nm_tabela"),
-                F.lit(ch.column).alias("nm_coluna"),
-                F.lit(ch.test).alias("nm_teste"),
-                "qt_falhas",
-                F.lit(ch.warn).alias("_warn"),
+            parts.append(
+                found.agg(F.count(F.lit(1)).alias("qt_falhas")).select(
+                    F.lit(ch.table).alias("nm_tabela"),
+                    F.lit(ch.column).alias("nm_coluna"),
+                    F.lit(ch.test).alias("nm_teste"),
+                    "qt_falhas",
+                    F.lit(ch.warn).alias("_warn"),
+                )
             )
-        )
+        else:
+            by_table.setdefault(ch.table, []).append(ch)
+    for table, checks in by_table.items():
+        parts.append(_table_pass(tables[table], table, checks, tables))
     result = _union(parts)
-    status = (
-        F.when(F.col("qt_falhas") == 0, "pass").when(F.col("_warn"), "warn").otherwise("fail")
-    )
+    status = F.when(F.col("qt_falhas") == 0, "pass").when(F.col("_warn"), "warn").otherwise("fail")
     return result.select(
         "nm_tabela", "nm_coluna", "nm_teste", F.col("qt_falhas").cast("long").alias("qt_falhas"),
         status.alias("st_resultado"),
