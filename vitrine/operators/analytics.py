@@ -276,3 +276,35 @@ __all__ = [
     "top_products_per_category",
     "weekend_channel_revenue",
 ]
+
+
+def returns_by_category_month(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Returns (negative quantities) against sales per month and category.
+
+    Sales are totalled per product and month first, then joined to the
+    products (a repeated product row counts its sales again; unknown products
+    drop). ``vl_taxa_devolucao`` is units returned over units sold, null
+    when nothing was sold.
+    """
+    q, rev = F.col("qt_itens"), F.col("vl_receita")
+    per_product = sales.groupBy("id_produto", month_start("dt_venda").alias("dt_mes")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(q < 0).alias("_dev"),
+        F.sum(F.when(q > 0, q)).alias("_vend"),
+        F.sum(F.when(q < 0, -q)).alias("_itens_dev"),
+        F.sum(F.when(q > 0, rev)).alias("_bruta"),
+        F.sum(F.when(q < 0, -rev)).alias("_estorno"),
+    )
+    joined = products.select("id_produto", "cd_categoria").join(per_product, "id_produto")
+    agg = joined.groupBy("dt_mes", "cd_categoria").agg(
+        F.sum("_n").cast("long").alias("qt_vendas"),
+        F.sum("_dev").cast("long").alias("qt_devolucoes"),
+        F.coalesce(F.sum("_vend"), F.lit(0)).cast("long").alias("qt_itens_vendidos"),
+        F.coalesce(F.sum("_itens_dev"), F.lit(0)).cast("long").alias("qt_itens_devolvidos"),
+        F.coalesce(F.sum("_bruta"), F.lit(0)).cast(REVENUE).alias("vl_receita_bruta"),
+        F.coalesce(F.sum("_estorno"), F.lit(0)).cast(REVENUE).alias("vl_estorno"),
+    )
+    return agg.withColumn(
+        "vl_taxa_devolucao",
+        F.when(F.col("qt_itens_vendidos") > 0, F.col("qt_itens_devolvidos") / F.col("qt_itens_vendidos")),
+    )

@@ -362,6 +362,20 @@ FROM sv s JOIN sp p ON s.id_produto = p.id_produto
 WHERE s.qt_itens > 0 AND s.vl_preco_unitario > 0 AND p.vl_preco_atual > 0
 GROUP BY p.cd_categoria"""
 
+RETURNS_BY_CATEGORY_MONTH_SQL = _with(SILVER_CTES) + """
+SELECT CAST(date_trunc('month', s.dt_venda) AS DATE) AS dt_mes, p.cd_categoria,
+       COUNT(*) AS qt_vendas,
+       COUNT(*) FILTER (WHERE s.qt_itens < 0) AS qt_devolucoes,
+       CAST(COALESCE(SUM(s.qt_itens) FILTER (WHERE s.qt_itens > 0), 0) AS BIGINT) AS qt_itens_vendidos,
+       CAST(COALESCE(-SUM(s.qt_itens) FILTER (WHERE s.qt_itens < 0), 0) AS BIGINT) AS qt_itens_devolvidos,
+       CAST(COALESCE(SUM(s.vl_receita) FILTER (WHERE s.qt_itens > 0), 0) AS DECIMAL(38,4)) AS vl_receita_bruta,
+       CAST(COALESCE(-SUM(s.vl_receita) FILTER (WHERE s.qt_itens < 0), 0) AS DECIMAL(38,4)) AS vl_estorno,
+       CASE WHEN COALESCE(SUM(s.qt_itens) FILTER (WHERE s.qt_itens > 0), 0) > 0
+            THEN CAST(COALESCE(-SUM(s.qt_itens) FILTER (WHERE s.qt_itens < 0), 0) AS DOUBLE)
+                 / SUM(s.qt_itens) FILTER (WHERE s.qt_itens > 0) END AS vl_taxa_devolucao
+FROM sv s JOIN sp p ON s.id_produto = p.id_produto
+GROUP BY 1, 2"""
+
 #: Query name -> SQL, for the reports that SQL can state exactly.
 BY_QUERY = {
     "conform_customers": CONFORM_CUSTOMERS_SQL,
@@ -393,4 +407,5 @@ BY_QUERY = {
     "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
     "check_relationships": CHECK_RELATIONSHIPS_SQL,
     "price_elasticity_by_category": PRICE_ELASTICITY_BY_CATEGORY_SQL,
+    "returns_by_category_month": RETURNS_BY_CATEGORY_MONTH_SQL,
 }

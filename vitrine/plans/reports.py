@@ -208,3 +208,7 @@ def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     return ML.daily_revenue_forecast(channel_daily_revenue(spark, root))
+
+
+def returns_by_category_month(spark: SparkSession, root: str) -> DataFrame:
+    return A.returns_by_category_month(silver_sales(spark, root), silver_products(spark, root))
