@@ -58,3 +58,16 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_top_k_limits_each_task_before_the_shuffle(spark):
+    df = R.top_products_per_category(spark, data_dir("sf0.001"))
+    df.collect()
+    text = plan(df)
+    assert "WindowGroupLimit" in text and ", Partial" in text
+
+
+def test_fixed_calendar_is_broadcast(spark):
+    df = R.sales_fact_wide(spark, data_dir("sf0.001"))
+    df.collect()
+    assert "BroadcastHashJoin" in plan(df)
