@@ -335,8 +335,9 @@ def read_sales_snapshots(spark: SparkSession, lake_root: str) -> DataFrame:
 def csv_to_parquet(spark: SparkSession, landing_root: str, out_root: str, dataset: str = "vendas") -> DataFrame:
     """Write each valid ``<dataset>.csv`` as contract-typed Parquet; read them back.
 
-    One output folder per delivery (``id_remessa=<id>``); files with any
-    violation write nothing. Columns: ``id_remessa, nr_linha`` and the
+    One output folder per delivery (``id_remessa=<id>``), written by every
+    task that read part of the file; converting a delivery again replaces
+    only its folder. Files with any violation write nothing. Columns: ``id_remessa, nr_linha`` and the
     contract columns.
     """
     batch = Deliveries(spark, landing_root)
@@ -346,7 +347,9 @@ def csv_to_parquet(spark: SparkSession, landing_root: str, out_root: str, datase
     )
     cols = [f.name for f in K.CONTRACTS[dataset]]
     typed = K.typed_rows(target, dataset).select("id_remessa", "nr_linha", *cols)
-    typed.repartition("id_remessa").write.mode("overwrite").partitionBy("id_remessa").parquet(out_root)
+    typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_remessa").parquet(
+        out_root
+    )
     schema = K.contract_schema(dataset).add("nr_linha", IntegerType()).add("id_remessa", LongType())
     back = spark.read.schema(schema).parquet(out_root)
     return back.select("id_remessa", "nr_linha", *cols)

@@ -71,9 +71,10 @@ def write_snapshots(
         F.date_format("dt_carga", "MM").alias("mes"),
         F.date_format("dt_carga", "dd").alias("dia"),
     )
+    # No repartition by day: each task writes its own rows into the day
+    # folders, so one large delivery file is written by many tasks at once.
     (
-        out.repartition(*PARTITIONS)
-        .write.mode("overwrite" if overwrite else "append")
+        out.write.mode("overwrite" if overwrite else "append")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(f"{lake_root}/{dataset}")
