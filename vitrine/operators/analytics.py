@@ -194,48 +194,27 @@ def customer_first_purchase_cohorts(sales: DataFrame) -> DataFrame:
 def orphan_sales_impact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales whose customer or product is unknown, and the revenue they carry.
 
-    Each sale is flagged by left-joining the distinct dimension keys (one
-    row per key, so no fan-out); one aggregate then yields both kinds and the
-    overall revenue in a single pass over sales.
+    Sales are first totalled per customer id and per product id (map-side
+    partial aggregation), so only one row per key meets the anti-join with
+    the dimension's keys; the number of orphan ids is then a plain count.
     """
-    cust_keys = customers.select(F.col("id_cliente").alias("_c")).distinct().withColumn("_c_ok", F.lit(True))
-    prod_keys = products.select(F.col("id_produto").alias("_p")).distinct().withColumn("_p_ok", F.lit(True))
-    flagged = (
-        sales.join(cust_keys, sales["id_cliente"] == cust_keys["_c"], "left")
-        .join(prod_keys, sales["id_produto"] == prod_keys["_p"], "left")
-        .select(
-            "id_cliente",
-            "id_produto",
-            "vl_receita",
-            F.col("_c_ok").isNull().alias("_orfao_c"),
-            F.col("_p_ok").isNull().alias("_orfao_p"),
-        )
-    )
+    total = sales.select(F.sum("vl_receita")).scalar()
     zero = F.lit(0).cast(REVENUE)
-    agg = flagged.agg(
-        F.count_if("_orfao_c").cast("long").alias("qt_c"),
-        F.countDistinct(F.when(F.col("_orfao_c"), F.col("id_cliente"))).alias("ids_c"),
-        F.coalesce(F.sum(F.when(F.col("_orfao_c"), F.col("vl_receita"))), zero).alias("rec_c"),
-        F.count_if("_orfao_p").cast("long").alias("qt_p"),
-        F.countDistinct(F.when(F.col("_orfao_p"), F.col("id_produto"))).alias("ids_p"),
-        F.coalesce(F.sum(F.when(F.col("_orfao_p"), F.col("vl_receita"))), zero).alias("rec_p"),
-        F.sum("vl_receita").alias("total"),
-    )
-    kinds = F.array(
-        F.struct(F.lit("cliente").alias("tp_orfao"), F.col("qt_c").alias("qt_vendas"),
-                 F.col("ids_c").alias("qt_ids"), F.col("rec_c").alias("vl_receita")),
-        F.struct(F.lit("produto").alias("tp_orfao"), F.col("qt_p").alias("qt_vendas"),
-                 F.col("ids_p").alias("qt_ids"), F.col("rec_p").alias("vl_receita")),
-    )
-    rows = agg.select(F.explode(kinds).alias("k"), "total").select("k.*", "total")
-    pct = F.try_divide(F.lit(100.0) * F.col("vl_receita").cast("double"), F.col("total").cast("double"))
-    return rows.select(
-        "tp_orfao",
-        F.col("qt_vendas").cast("long").alias("qt_vendas"),
-        F.col("qt_ids").cast("long").alias("qt_ids"),
-        F.col("vl_receita").cast(REVENUE).alias("vl_receita"),
-        F.coalesce(pct, F.lit(0.0)).alias("vl_pct_receita"),
-    )
+
+    def kind(name: str, key: str, dimension: DataFrame) -> DataFrame:
+        per_key = sales.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum("vl_receita").alias("_r"))
+        known = dimension.select(key).where(F.col(key).isNotNull())
+        orphans = per_key.where(F.col(key).isNotNull()).join(known, key, "left_anti")
+        return orphans.agg(
+            F.lit(name).alias("tp_orfao"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("qt_vendas"),
+            F.count(F.lit(1)).cast("long").alias("qt_ids"),
+            F.coalesce(F.sum("_r"), zero).cast(REVENUE).alias("vl_receita"),
+        )
+
+    rows = kind("cliente", "id_cliente", customers).unionByName(kind("produto", "id_produto", products))
+    pct = F.try_divide(F.lit(100.0) * F.col("vl_receita").cast("double"), total.cast("double"))
+    return rows.withColumn("vl_pct_receita", F.coalesce(pct, F.lit(0.0)))
 
 
 def duplicate_sale_ids(raw_sales: DataFrame) -> DataFrame:
