@@ -220,18 +220,21 @@ def orphan_sales_impact(sales: DataFrame, customers: DataFrame, products: DataFr
 def duplicate_sale_ids(raw_sales: DataFrame) -> DataFrame:
     """Sale ids delivered more than once, and whether the copies disagree.
 
-    Works on the delivered (unconformed) sales; ``qt_versoes`` counts
-    distinct rows over all seven columns, nulls comparing equal.
+    Works on the delivered (unconformed) sales. Identical rows are grouped
+    first (grouping compares nulls as equal), so each distinct version of a
+    sale becomes one row with its count; grouping those by ``id_venda``
+    gives the rows and versions per id without a distinct aggregate.
     """
     cols = ["id_venda", "data_venda", "id_cliente", "id_produto", "canal_venda", "quantidade", "preco_unitario"]
-    agg = raw_sales.groupBy("id_venda").agg(
-        F.count(F.lit(1)).alias("qt_linhas"),
-        F.countDistinct(F.struct(*cols)).alias("qt_versoes"),
+    versions = raw_sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    agg = versions.groupBy("id_venda").agg(
+        F.sum("_n").alias("qt_linhas"),
+        F.count(F.lit(1)).alias("qt_versoes"),
         F.max(revenue("quantidade", "preco_unitario")).alias("_receita"),
     )
     return agg.where(F.col("qt_linhas") > 1).select(
         "id_venda",
-        "qt_linhas",
+        F.col("qt_linhas").cast("long").alias("qt_linhas"),
         "qt_versoes",
         (F.col("qt_versoes") > 1).alias("flg_conflito"),
         F.when(F.col("qt_versoes") == 1, (F.col("qt_linhas") - 1) * F.col("_receita"))
