@@ -9,9 +9,10 @@ as the marts require), and a session time zone that never moves a
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job expects; ``build_session`` applies them and
 #: ``apply_defaults`` can add them to an existing session.
@@ -66,10 +67,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that need working space (lake roots, stream checkpoints, landing
     folders built from tables) place it here, never on a machine-local disk.
+    A single-process session that names none gets a temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        path = tempfile.mkdtemp(prefix="vitrine-shared-")  # driver and tasks are one process
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -81,3 +87,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder, named for its purpose."""
     return f"{shared_dir(spark)}/vitrine-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table under the shared folder and read it back.
+
+    Cuts the lineage so that a lost executor costs no recomputation, computes
+    the rows once for all later uses, and tells the optimizer their real size.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
