@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontaminate, quality_rules
+from vitrine.llm import decontaminate, minhash, quality_rules
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +31,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents, and the one of each group to keep."""
+    groups = minhash.near_duplicates(table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
