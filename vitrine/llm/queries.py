@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontaminate, minhash, quality_rules
+from vitrine.llm import decontaminate, minhash, packing, quality_rules
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +37,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one of each group to keep."""
     groups = minhash.near_duplicates(table(spark, folder, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, tokenized and packed into sequences of 4,096 tokens."""
+    return packing.pack(table(spark, folder, "documents"))
