@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontaminate, minhash, packing, quality_rules
+from vitrine.llm import decontaminate, minhash, packing, quality_rules, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +42,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, tokenized and packed into sequences of 4,096 tokens."""
     return packing.pack(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages, written to WARC archives and read back through their index."""
+    return warc.archive(table(spark, folder, "pages")).drop("url")
