@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontaminate, minhash, packing, quality_rules, warc
+from vitrine.llm import decontaminate, minhash, packing, quality_rules, suffix_dedup, warc
+from vitrine.llm.expressions import plain
+from vitrine.session import stored
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +49,22 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All web pages, written to WARC archives and read back through their index."""
     return warc.archive(table(spark, folder, "pages")).drop("url")
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the strings of 200 bytes that occur twice or more."""
+    docs = table(spark, folder, "documents").select("doc_id", plain("text").alias("text"))
+    left = suffix_dedup.remove_repeats(docs).withColumn("digest", F.sha2("kept", 256)).drop("kept")
+    keyed = docs.select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.unhex(F.md5("text")).alias("key"),
+        F.sha2("text", 256).alias("whole"),
+    )
+    return keyed.join(stored(left, "unrepeated-texts"), "key", "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
+        F.coalesce("digest", "whole").alias("kept_sha256"),
+    )
