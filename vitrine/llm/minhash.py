@@ -27,12 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.banding import candidates
 from vitrine.llm.components import components
 from vitrine.llm.hashing import U, mix, text_slices, word_hashes
 from vitrine.session import stored
 
 COORDINATES, ROWS = 128, 4
-BUCKET = 32
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -113,32 +113,6 @@ def _similar(size: int, percent: int):
     return run
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of classes that share a band."""
-    members = classes.select("key", F.explode("bands").alias("band"))
-    buckets = stored(
-        members.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("least")).filter("n > 1"), "buckets"
-    )
-    shared = stored(members.join(buckets, "band"), "bucket-members")
-    small = _all_pairs(shared.filter(f"n <= {BUCKET}"))
-    large = shared.filter(f"n > {BUCKET}")
-    hub = large.filter("key != least").select(F.col("least").alias("a"), F.col("key").alias("b"))
-    # A second band splits a large bucket into classes that are likelier to be similar.
-    again = large.join(classes.select("key", "bands"), "key").select(
-        "key", F.explode(F.transform("bands", lambda x: F.xxhash64("band", x))).alias("band"), F.col("band").alias("own")
-    )
-    again = again.filter(F.xxhash64("own") != F.col("band")).select("key", "band")
-    sizes = stored(again.groupBy("band").agg(F.count("*").alias("n")).filter(f"n between 2 and {BUCKET}"), "buckets")
-    return small.union(hub).union(_all_pairs(again.join(sizes, "band"))).distinct()
-
-
-def _all_pairs(members: DataFrame) -> DataFrame:
-    """All pairs within buckets of a bounded size."""
-    listed = members.groupBy("band").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-    ahead = listed.select("keys", F.posexplode("keys").alias("at", "a"))
-    return ahead.select("a", F.explode(F.slice("keys", F.col("at") + 2, F.size("keys"))).alias("b"))
-
-
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 4, percent: int = 80
 ) -> DataFrame:
@@ -156,7 +130,7 @@ def near_duplicates(
     classes = stored(
         filled.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands")), "classes"
     )
-    pairs = stored(_candidates(classes), "pairs")
+    pairs = stored(candidates(classes), "pairs")
     involved = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "key")
     texts = stored(filled.select("key", "text").join(involved, "key").dropDuplicates(["key"]), "texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")

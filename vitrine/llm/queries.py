@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontaminate, minhash, packing, quality_rules, suffix_dedup, warc
+from vitrine.llm import decontaminate, line_dedup, minhash, packing, quality_rules, suffix_dedup, warc
 from vitrine.llm.expressions import plain
 from vitrine.session import stored
 
@@ -68,3 +68,9 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("digest", "whole").alias("kept_sha256"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with one line left of each group of similar lines."""
+    cleaned = line_dedup.remove_repeated_lines(table(spark, folder, "documents"))
+    return cleaned.select("row.doc_id", "n_lines", "n_removed", F.col("clean_text").alias("text"))
