@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontaminate, line_dedup, minhash, packing, quality_rules, suffix_dedup, warc
+from vitrine.llm import decontaminate, line_dedup, minhash, packing, quality_rules, scoring, suffix_dedup, warc
 from vitrine.llm.expressions import plain
 from vitrine.session import stored
 
@@ -74,3 +74,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """All documents, with one line left of each group of similar lines."""
     cleaned = line_dedup.remove_repeated_lines(table(spark, folder, "documents"))
     return cleaned.select("row.doc_id", "n_lines", "n_removed", F.col("clean_text").alias("text"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to a language model that has not seen the held-out ones."""
+    return scoring.score(table(spark, folder, "documents"))
