@@ -9,6 +9,8 @@ from vitrine.session import stored
 
 #: Buckets of up to this many members propose all their pairs.
 BUCKET = 32
+#: Members of larger ones meet again where one of this many following bands is equal too.
+NEXT = 4
 
 
 def candidates(classes: DataFrame) -> DataFrame:
@@ -25,10 +27,11 @@ def candidates(classes: DataFrame) -> DataFrame:
     large = shared.filter(f"n > {BUCKET}")
     hub = large.filter("key != least").select(F.col("least").alias("a"), F.col("key").alias("b"))
     # A second band splits a large bucket into classes that are likelier to be similar.
+    at = F.array_position("bands", F.col("band")).cast("int")
+    second = lambda k: F.xxhash64("band", F.get("bands", F.pmod(at - 1 + k, F.size("bands"))))
     again = large.join(classes.select("key", "bands"), "key").select(
-        "key", F.explode(F.transform("bands", lambda x: F.xxhash64("band", x))).alias("band"), F.col("band").alias("own")
+        "key", F.explode(F.array(*[second(k) for k in range(1, NEXT + 1)])).alias("band")
     )
-    again = again.filter(F.xxhash64("own") != F.col("band")).select("key", "band")
     sizes = stored(again.groupBy("band").agg(F.count("*").alias("n")).filter(f"n between 2 and {BUCKET}"), "buckets")
     return small.union(hub).union(_all_pairs(again.join(sizes, "band"))).distinct()
 
