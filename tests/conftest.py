@@ -14,10 +14,6 @@ import pytest
 from vitrine.session import build_session
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="vitrine-tests-")

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from vitrine.operators import approx as X
 from vitrine.operators import conform as C
 from vitrine.operators import marts as M

@@ -9,7 +9,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from compare import assert_same_rows
 from vitrine.operators import conform as C
 from vitrine.operators import models as ML

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from conftest import data_dir
+from tables import data_dir
 from fixtures import write_tables
 from vitrine.plans import reports as R
 from vitrine.sources import lake as L

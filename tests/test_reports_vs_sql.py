@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from compare import assert_same_rows
 from vitrine.plans import reference_sql
 from vitrine.plans import reports

@@ -64,9 +64,13 @@ def ratio(total: Column, count: Column) -> Column:
 def percent_diff(diff: Column, base: Column) -> Column:
     """``100 * diff / base`` rounded half away from zero to 2 places.
 
-    The operands are narrowed so that the exact decimal quotient keeps 15
-    places before the final rounding; with fewer places a quotient just under
-    a half cent could round up twice. A zero ``base`` fails under ANSI.
+    Both are taken as whole ten-thousandths, so the division is exact for
+    prices of any size. A zero ``base`` fails under ANSI.
     """
-    num = diff.cast(DecimalType(19, 4)) * F.lit(100).cast(DecimalType(3, 0))
-    return F.round(num / base.cast(DecimalType(12, 4)), 2).cast(ROUNDED)
+    whole = lambda x: (F.abs(x) * 10000).cast(DecimalType(23, 0))
+    twice = F.lit(2).cast(DecimalType(1, 0))
+    hundredths = F.call_function(
+        "div", whole(diff) * F.lit(20000).cast(DecimalType(5, 0)) + whole(base), whole(base) * twice
+    )
+    sign = F.when((diff < 0) != (base < 0), F.lit(-1)).otherwise(F.lit(1))
+    return (hundredths * sign * F.lit("0.01").cast(DecimalType(2, 2))).cast(ROUNDED)

@@ -91,8 +91,6 @@ _FORECAST_SCHEMA = (
 def _fit_and_forecast(horizon: int, min_days: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("dt_venda")
-        if len(pdf) < min_days:
-            return pd.DataFrame(columns=_FORECAST_SCHEMA_COLS)
         days = pd.to_datetime(pdf["dt_venda"])
         t0 = days.iloc[0]
         t = ((days - t0).dt.days).to_numpy(dtype=float)
@@ -100,7 +98,9 @@ def _fit_and_forecast(horizon: int, min_days: int):
         y = pdf["vl_receita"].astype(float).to_numpy()
 
         def design(tt: np.ndarray, dd: np.ndarray) -> np.ndarray:
-            cols = [np.ones_like(tt), tt] + [(dd == d).astype(float) for d in range(1, 7)]
+            cols = [np.ones_like(tt)]
+            if len(pdf) >= min_days:
+                cols += [tt] + [(dd == d).astype(float) for d in range(1, 7)]
             return np.column_stack(cols)
 
         X = design(t, dow)
@@ -124,15 +124,12 @@ def _fit_and_forecast(horizon: int, min_days: int):
     return fit
 
 
-_FORECAST_SCHEMA_COLS = ["cd_canal", "dt_previsao", "vl_receita_prevista", "vl_limite_inferior", "vl_limite_superior"]
-
-
 def daily_revenue_forecast(daily: DataFrame, horizon: int = 14, min_days: int = 28) -> DataFrame:
     """Forecast the next ``horizon`` days of revenue per channel from its daily totals.
 
     ``daily`` has one row per channel and day (``cd_canal, dt_venda,
     vl_receita``). Channels with fewer than ``min_days`` days of history
-    get no forecast. The interval is +-1.96 residual standard deviations.
+    are forecast by their mean. The interval is +-1.96 residual standard deviations.
     """
     series = daily.select("cd_canal", "dt_venda", F.col("vl_receita").cast("double").alias("vl_receita"))
     return series.groupBy("cd_canal").applyInPandas(_fit_and_forecast(horizon, min_days), _FORECAST_SCHEMA)

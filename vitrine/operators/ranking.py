@@ -42,13 +42,15 @@ def _range_index(value: Column, bounds: Column) -> Column:
 
 
 def global_rank_desc(
-    df: DataFrame, value: str, out: str, ranges: int = 64, accuracy: int = 10000
+    df: DataFrame, value: str, out: str, ranges: int | None = None, accuracy: int = 10000
 ) -> DataFrame:
     """Add ``out`` = 1 + rows of ``df`` with a strictly larger ``value``.
 
     Nulls sort first (as in a descending SQL order) and rank 1. The result is
     the input rows with one extra ``LongType`` column, in no particular order.
+    ``ranges``: how many tasks can rank at once, by default one per shuffle partition.
     """
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias(_N))
     cuts = [i / ranges for i in range(1, ranges)]
     bounds = counts.select(

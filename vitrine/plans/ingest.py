@@ -208,7 +208,7 @@ def daily_ingest(
             snap = snap.select(*[c for c in snap.columns if c != L.LINEAGE], L.LINEAGE)
             L.write_snapshots(snap, lake_root, dataset, [r["dt_carga"] for r in rows], overwrite)
             for r in rows:
-                if r["qt_linhas"] == 0:
+                if r["qt_linhas"] == 0 and snap.where(F.col(L.LINEAGE) == r["id_remessa"]).isEmpty():
                     L.write_empty_snapshot(snap, lake_root, dataset, r["dt_carga"])
             tick()
 

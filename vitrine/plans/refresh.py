@@ -28,6 +28,7 @@ from vitrine.operators import contracts as K
 from vitrine.operators import marts as M
 from vitrine.operators import quality as Q
 from vitrine.sources import bronze as B
+from vitrine.session import stored
 
 LAYERS = {"bronze": "bronze", "silver": "silver", "gold": "gold", "gold_bi": "gold_bi", "checks": "dq"}
 
@@ -109,11 +110,14 @@ def object_counts(spark: SparkSession, layers: dict = LAYERS) -> DataFrame:
 
 
 def publish_layers(spark: SparkSession, layers: dict = LAYERS) -> DataFrame:
-    """Publish silver views and mart tables over the bronze tables; return row counts."""
+    """Publish silver views and mart tables over the bronze tables; return row counts.
+
+    The counts are stored, so they stay readable when bronze is loaded anew.
+    """
     ensure_bronze_tables(spark, layers["bronze"])
     publish_silver(spark, layers)
     publish_marts(spark, layers)
-    return object_counts(spark, layers)
+    return stored(object_counts(spark, layers), "object-counts")
 
 
 def mart_refresh(spark: SparkSession, layers: dict = LAYERS, suite: Q.Suite | None = None) -> DataFrame:

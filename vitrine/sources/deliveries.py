@@ -29,10 +29,6 @@ NULL_TOKENS = [
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-#: A comma followed by an even number of double quotes up to the end of the
-#: line lies outside any quoted field.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 _CSV_GLOB = "*.csv"
 
 
@@ -54,8 +50,8 @@ def list_delivery_files(spark: SparkSession, root: str, only: list[int] | None =
     files = _only(spark.read.format("binaryFile").option("pathGlobFilter", _CSV_GLOB).load(root), only)
     return files.select(
         *_partition_columns(files),
-        F.element_at(F.split("path", "/"), -1).alias("nm_arquivo"),
-        F.col("path"),
+        F.col("_metadata.file_name").alias("nm_arquivo"),
+        F.col("_metadata.file_path").alias("path"),  # spelled as the line reader spells it
         F.col("length").alias("qt_bytes"),
     )
 
@@ -95,8 +91,22 @@ def read_delivery_lines(spark: SparkSession, root: str, only: list[int] | None =
 
 
 def split_fields(line: Column) -> Column:
-    """The raw fields of a CSV line (quotes still in place), trailing CR dropped."""
-    return F.split(F.regexp_replace(line, "\r$", ""), _FIELD_SEPARATOR, -1)
+    """The raw fields of a CSV line (quotes still in place), trailing CR dropped.
+
+    A comma followed by an even number of double quotes lies outside any quoted
+    field. The line is cut at its quotes, those commas become newlines (which no
+    line holds), and the rejoined line is split on them.
+    """
+
+    def separated(pieces: Column) -> Column:
+        outside = lambda i: (F.size(pieces) - 1 - i) % 2 == 0
+        marked = F.transform(
+            pieces, lambda p, i: F.when(outside(i), F.replace(p, F.lit(","), F.lit("\n"))).otherwise(p)
+        )
+        return F.array_join(marked, '"')
+
+    pieces = F.split(F.regexp_replace(line, "\r$", ""), '"', -1)
+    return F.split(F.element_at(F.transform(F.array(pieces), separated), 1), "\n", -1)
 
 
 def _unquote(f: Column) -> Column:

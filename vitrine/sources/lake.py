@@ -98,7 +98,5 @@ def read_snapshots(spark: SparkSession, lake_root: str, dataset: str) -> DataFra
 
 
 def read_day(spark: SparkSession, lake_root: str, dataset: str, day: dt.date) -> DataFrame:
-    """One day's snapshot; the filter on partition columns prunes every other day."""
-    df = spark.read.parquet(f"{lake_root}/{dataset}")
-    keep = (F.col("ano") == day.year) & (F.col("mes") == day.month) & (F.col("dia") == day.day)
-    return df.where(keep).drop(*PARTITIONS)
+    """One day's snapshot, with the columns that day's file had."""
+    return spark.read.parquet(day_dir(lake_root, dataset, day))
