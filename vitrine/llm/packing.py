@@ -67,8 +67,14 @@ def repeat_counts(patterns: np.ndarray, histogram: np.ndarray, steps: int = 300)
 def plan(histogram: np.ndarray) -> tuple[np.ndarray, int]:
     """Runs (columns ``RUN``) that place every document, and the number of sequences.
 
-    ``histogram[n]``: documents of length n; its last place is the capacity.
+    ``histogram[n]``: documents of length n; its last place is the capacity. Where
+    patterns leave lengths that fit badly, as few documents can, best fit packs all.
     """
+    patterns = exact_patterns(histogram)
+    return min(_planned(histogram, patterns), _planned(histogram, patterns[:0]), key=lambda made: made[1])
+
+
+def _planned(histogram: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, int]:
     full = len(histogram) - 1
     left, done = histogram.astype(np.int64), np.zeros(len(histogram), np.int64)
     runs: list[tuple[int, int, int, int, int]] = []
@@ -79,7 +85,6 @@ def plan(histogram: np.ndarray) -> tuple[np.ndarray, int]:
         done[length] += count
         left[length] -= count
 
-    patterns = exact_patterns(histogram)
     for pattern, use in zip(patterns.tolist(), repeat_counts(patterns, histogram)) if len(patterns) else []:
         need = {n: pattern.count(n) for n in pattern if n}
         times = min(int(use), *(int(left[n]) // k for n, k in need.items()))
