@@ -76,6 +76,21 @@ def test_near_duplicates(docs, rows, monkeypatch, bucket):
     assert Counter(map(tuple, minhash.near_duplicates(docs).collect())) == expected
 
 
+def test_large_groups_of_near_copies(spark):
+    """Copies with up to four changed words: many are similar to few others of their group."""
+    pick = random.Random(8)
+    texts = []
+    for base in ([pick.choice(WORDS) + str(pick.randint(0, 99)) for _ in range(130)] for _ in range(2)):
+        for _ in range(250):
+            words = list(base)
+            for at in pick.sample(range(130), pick.choice([1, 1, 2, 2, 3, 4])):
+                words[at] = f"new{pick.randint(0, 10**6)}"
+            texts.append(" ".join(words))
+    found = minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in (t.split() for t in texts)]
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(_groups(sets)))
+
+
 @pytest.mark.parametrize("large", [2000, 1])
 def test_repeated_strings(docs, rows, monkeypatch, large):
     monkeypatch.setattr(suffix_dedup, "LARGE", large)

@@ -1,39 +1,75 @@
-"""Candidate pairs from the bands of sketches, without all pairs of a large bucket."""
+"""Groups of similar items from the bands of their sketches, without all pairs of a large bucket."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.components import components
 from vitrine.session import stored
 
 #: Buckets of up to this many members propose all their pairs.
 BUCKET = 32
 #: Members of larger ones meet again where one of this many following bands is equal too.
 NEXT = 4
+#: Orders that name a large bucket's centre, so that a group in many buckets has several.
+CENTRES = 4
 
 
-def candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of classes that share a band.
+def similar_groups(classes: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each linked class as ``node`` with its group's ``root``.
 
     ``classes``: ``key`` and ``bands``, an array of hashes that differ between bands.
+    ``similar``: takes pairs (a, b) of keys and returns those that are links.
+
+    Where nearly all members of a large bucket form one group, the few others are
+    compared with every member, since the one they are similar to may be none of the centres.
     """
-    members = classes.select("key", F.explode("bands").alias("band"))
-    buckets = stored(
-        members.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("least")).filter("n > 1"), "buckets"
-    )
-    shared = stored(members.join(buckets, "band"), "bucket-members")
-    small = _all_pairs(shared.filter(f"n <= {BUCKET}"))
-    large = shared.filter(f"n > {BUCKET}")
-    hub = large.filter("key != least").select(F.col("least").alias("a"), F.col("key").alias("b"))
+    pairs, large = _candidates(classes)
+    roots = stored(components(similar(stored(pairs, "pairs"))), "components")
+    more = stored(similar(stored(_left_over(large, roots), "pairs")), "links")
+    if more.isEmpty():
+        return roots
+    return stored(components(roots.toDF("a", "b").union(more)), "components")
+
+
+def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b), a < b, of classes that share a band, and the members of large buckets."""
+    first, large = _meet(classes.select("key", F.explode("bands").alias("band")))
     # A second band splits a large bucket into classes that are likelier to be similar.
     at = F.array_position("bands", F.col("band")).cast("int")
     second = lambda k: F.xxhash64("band", F.get("bands", F.pmod(at - 1 + k, F.size("bands"))))
     again = large.join(classes.select("key", "bands"), "key").select(
         "key", F.explode(F.array(*[second(k) for k in range(1, NEXT + 1)])).alias("band")
     )
-    sizes = stored(again.groupBy("band").agg(F.count("*").alias("n")).filter(f"n between 2 and {BUCKET}"), "buckets")
-    return small.union(hub).union(_all_pairs(again.join(sizes, "band"))).distinct()
+    return first.union(_meet(again)[0]).distinct(), large
+
+
+def _left_over(large: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of up to ``BUCKET`` members outside a large bucket's main group with all of other groups."""
+    known = large.join(roots.withColumnRenamed("node", "key"), "key", "left")
+    members = stored(known.withColumn("root", F.coalesce("root", "key")), "bucket-groups")
+    sizes = members.groupBy("band", "root").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("band").agg(F.max_by("root", "n").alias("main"), (F.sum("n") - F.max("n")).alias("others"))
+    main = stored(main.filter(f"others between 1 and {BUCKET}").drop("others"), "main-groups")
+    outside = members.join(main, "band").filter("root != main").select("band", F.col("key").alias("x"), F.col("root").alias("own"))
+    met = members.join(stored(outside, "outside-main-groups"), "band").filter("root != own")
+    return met.select(F.least("x", "key").alias("a"), F.greatest("x", "key").alias("b")).distinct()
+
+
+def _meet(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of members of a bucket, and the members of large buckets.
+
+    In a large one every member meets the centre: the first in one of a few random orders.
+    """
+    order = F.xxhash64("key", F.pmod("band", F.lit(CENTRES)))
+    buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min_by("key", order).alias("centre"))
+    shared = stored(members.join(stored(buckets.filter("n > 1"), "buckets"), "band"), "bucket-members")
+    large = shared.filter(f"n > {BUCKET}")
+    spokes = large.filter("key != centre").select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b"))
+    return _all_pairs(shared.filter(f"n <= {BUCKET}")).union(spokes), large.select("key", "band")
 
 
 def _all_pairs(members: DataFrame) -> DataFrame:

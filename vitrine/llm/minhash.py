@@ -10,8 +10,9 @@ coordinates propose pairs, whose similarity is then computed on the full sets.
 
 Documents with equal sets form one class, which takes part once. Buckets of up
 to 32 classes propose all their pairs. In larger ones every class is paired
-with the bucket's least one and compared again in buckets that two bands share,
-so the pairs grow with the members, never with their square.
+with the bucket's centre and compared again in buckets that two bands share; up
+to 32 classes that stay outside the bucket's main group then meet all of its
+members. So the pairs grow with the members, never with their square.
 
 Null and empty texts have no shingles and are linked with nothing. Documents
 with one id but different texts are judged by text. A null id is never the
@@ -27,8 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.banding import candidates
-from vitrine.llm.components import components
+from vitrine.llm.banding import similar_groups
 from vitrine.llm.hashing import U, mix, text_slices, word_hashes
 from vitrine.session import stored
 
@@ -130,12 +130,14 @@ def near_duplicates(
     classes = stored(
         filled.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands")), "classes"
     )
-    pairs = stored(candidates(classes), "pairs")
-    involved = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "key")
-    texts = stored(filled.select("key", "text").join(involved, "key").dropDuplicates(["key"]), "texts")
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    links = both.mapInArrow(_similar(size, percent), "a binary, b binary")
-    roots = stored(components(links), "components")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        involved = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "key")
+        texts = stored(filled.select("key", "text").join(involved, "key").dropDuplicates(["key"]), "texts")
+        both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        return both.mapInArrow(_similar(size, percent), "a binary, b binary")
+
+    roots = similar_groups(classes, similar)
     named = classes.select("key", "first_id").join(roots.withColumnRenamed("node", "key"), "key", "left")
     named = stored(named.withColumn("root", F.coalesce("root", "key")), "named")
     least = stored(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "least-ids")
