@@ -12,7 +12,7 @@ from vitrine.session import stored
 
 #: Buckets of up to this many members propose all their pairs.
 BUCKET = 32
-#: Members of larger ones meet again where one of this many following bands is equal too.
+#: Members of larger ones that stay apart meet again where one of this many following bands is equal too.
 NEXT = 4
 #: Orders that name a large bucket's centre, so that a group in many buckets has several.
 CENTRES = 4
@@ -24,39 +24,40 @@ def similar_groups(classes: DataFrame, similar: Callable[[DataFrame], DataFrame]
     ``classes``: ``key`` and ``bands``, an array of hashes that differ between bands.
     ``similar``: takes pairs (a, b) of keys and returns those that are links.
 
-    Where nearly all members of a large bucket form one group, the few others are
-    compared with every member, since the one they are similar to may be none of the centres.
+    A large bucket whose members then form one group is done. In the others, up to
+    ``BUCKET`` members outside the main group are compared with every member, since the
+    one they are similar to may be none of the centres; more are split by a second band.
     """
-    pairs, large = _candidates(classes)
-    roots = stored(components(similar(stored(pairs, "pairs"))), "components")
-    more = stored(similar(stored(_left_over(large, roots), "pairs")), "links")
-    if more.isEmpty():
-        return roots
-    return stored(components(roots.toDF("a", "b").union(more)), "components")
-
-
-def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b), a < b, of classes that share a band, and the members of large buckets."""
-    first, large = _meet(classes.select("key", F.explode("bands").alias("band")))
-    # A second band splits a large bucket into classes that are likelier to be similar.
+    pairs, large = _meet(classes.select("key", F.explode("bands").alias("band")))
+    roots = stored(components(similar(stored(pairs.distinct(), "pairs"))), "components")
+    few, many = _unsettled(large, roots)
     at = F.array_position("bands", F.col("band")).cast("int")
     second = lambda k: F.xxhash64("band", F.get("bands", F.pmod(at - 1 + k, F.size("bands"))))
-    again = large.join(classes.select("key", "bands"), "key").select(
+    again = many.join(classes.select("key", "bands"), "key").select(
         "key", F.explode(F.array(*[second(k) for k in range(1, NEXT + 1)])).alias("band")
     )
-    return first.union(_meet(again)[0]).distinct(), large
+    more = stored(similar(stored(few.union(_meet(again)[0]).distinct(), "pairs")), "links")
+    if more.isEmpty():
+        return roots
+    return stored(components(roots.toDF("a", "b").union(more)), "components")
 
 
-def _left_over(large: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of up to ``BUCKET`` members outside a large bucket's main group with all of other groups."""
+def _unsettled(large: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What is left to compare in large buckets of several groups.
+
+    Pairs of the members outside the main group with those of other groups, where they
+    are few, and the members of the buckets where they are many.
+    """
     known = large.join(roots.withColumnRenamed("node", "key"), "key", "left")
     members = stored(known.withColumn("root", F.coalesce("root", "key")), "bucket-groups")
     sizes = members.groupBy("band", "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max_by("root", "n").alias("main"), (F.sum("n") - F.max("n")).alias("others"))
-    main = stored(main.filter(f"others between 1 and {BUCKET}").drop("others"), "main-groups")
-    outside = members.join(main, "band").filter("root != main").select("band", F.col("key").alias("x"), F.col("root").alias("own"))
-    met = members.join(stored(outside, "outside-main-groups"), "band").filter("root != own")
-    return met.select(F.least("x", "key").alias("a"), F.greatest("x", "key").alias("b")).distinct()
+    main = stored(main.filter("others > 0"), "main-groups")
+    outside = members.join(main.filter(f"others <= {BUCKET}"), "band").filter("root != main")
+    outside = stored(outside.select("band", F.col("key").alias("x"), F.col("root").alias("own")), "outside-main-groups")
+    met = members.join(outside, "band").filter("root != own")
+    few = met.select(F.least("x", "key").alias("a"), F.greatest("x", "key").alias("b"))
+    return few, members.join(main.filter(f"others > {BUCKET}"), "band").select("key", "band")
 
 
 def _meet(members: DataFrame) -> tuple[DataFrame, DataFrame]:
