@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import percent_diff
 from vitrine.operators.models import daily_revenue_forecast
-from vitrine.plans.ingest import daily_ingest
+from vitrine.plans.ingest import VIOLATIONS, Deliveries, IngestStopped, daily_ingest
 from vitrine.sources.deliveries import split_fields
 
 
@@ -46,3 +47,33 @@ def test_fields_with_many_quotes(spark):
     line = '1,"' + '""' * 20_000 + ',",3'
     (row,) = spark.createDataFrame([(line,)], "line string").select(split_fields(F.col("line"))).collect()
     assert len(row[0]) == 3 and row[0][2] == "3"
+
+
+def test_folders_without_files_are_an_empty_manifest(spark, scratch):
+    os.makedirs(f"{scratch}/landing/dt_carga=2025-01-01/id_remessa=1")
+    assert Deliveries(spark, f"{scratch}/landing").manifest().collect() == []
+    assert daily_ingest(spark, f"{scratch}/landing", f"{scratch}/lake").collect() == []
+
+
+def test_names_that_no_table_can_have_are_loaded(spark, scratch):
+    _deliver(f"{scratch}/landing", "2025-01-01", 1, "notas-2025.csv", "a\n1\n")
+    daily_ingest(spark, f"{scratch}/landing", f"{scratch}/lake").collect()
+    tables = [t.name for t in spark.catalog.listTables("bronze") if t.name.startswith("bronze_notas_2025_")]
+    assert [r.a for t in tables for r in spark.table(f"bronze.{t}").collect()] == ["1"]
+
+
+def test_violations_are_reported_once_after_a_stop(spark, scratch):
+    _deliver(f"{scratch}/landing", "2025-01-01", 1, "clientes.csv", "id_cliente\nc1\n")
+    _deliver(f"{scratch}/landing", "2025-01-02", 2, "devolucoes.csv", "a\n1\n")
+    with pytest.raises(IngestStopped):
+        daily_ingest(spark, f"{scratch}/landing", f"{scratch}/lake", stop_after_writes=1)
+    daily_ingest(spark, f"{scratch}/landing", f"{scratch}/lake").collect()
+    reported = spark.read.parquet(f"{scratch}/lake/{VIOLATIONS}").drop("inserted_at")
+    assert reported.count() == reported.distinct().count() > 0
+
+
+def test_overwrite_off_refuses_two_deliveries_of_a_day(spark, scratch):
+    _deliver(f"{scratch}/landing", "2025-01-01", 1, "devolucoes.csv", "a\n1\n")
+    _deliver(f"{scratch}/landing", "2025-01-01", 2, "devolucoes.csv", "a\n2\n")
+    with pytest.raises(FileExistsError):
+        daily_ingest(spark, f"{scratch}/landing", f"{scratch}/lake", overwrite=False)

@@ -155,9 +155,6 @@ def daily_ingest(
     status = batch.status(violations).collect()
     if not status:
         return ingest_report(spark, lake_root)
-    violations.withColumn("inserted_at", F.lit(load_ts).cast("timestamp_ntz")).write.mode("append").parquet(
-        f"{lake_root}/{VIOLATIONS}"
-    )
 
     previous = [r for r in ledger.where(F.col("st_carga") == LOADED).collect()]
     new_loaded = [r for r in status if r["st_carga"] == LOADED]
@@ -194,6 +191,11 @@ def daily_ingest(
             cur = day_winner.get(r["dt_carga"])
             if cur is None or r["id_remessa"] > cur[0]["id_remessa"]:
                 day_winner[r["dt_carga"]] = (r, new)
+        if not overwrite:
+            days = [r["dt_carga"] for r, new in entries if new]
+            twice = [day for day in days if days.count(day) > 1]
+            if twice:
+                raise FileExistsError(f"{dataset}: two deliveries for {min(twice).isoformat()}")
         to_write = [(r, new) for r, new in day_winner.values() if new]
         groups: dict[tuple, list] = defaultdict(list)
         for r, _ in to_write:
@@ -219,6 +221,10 @@ def daily_ingest(
             )
             tick()
 
+    # With the ledger, after all writes: a stopped run is repeated and reports them then.
+    violations.withColumn("inserted_at", F.lit(load_ts).cast("timestamp_ntz")).write.mode("append").parquet(
+        f"{lake_root}/{VIOLATIONS}"
+    )
     spark.createDataFrame(
         [tuple(r) + (load_ts,) for r in status], _LEDGER_SCHEMA
     ).coalesce(1).write.mode("append").parquet(f"{lake_root}/{LEDGER}")
@@ -249,7 +255,8 @@ def load_bronze_from_lake(
         problems = K.schema_violations(rows, dataset).collect()
         if problems:
             raise ValueError(f"{dataset} snapshot of {day}: contract violations {problems}")
-    table = B.load_table(rows, f"bronze_{dataset}", database, "replace", load_ts, source_label)
+    (name,) = spark.range(1).select(D.bronze_table(F.lit(dataset))).first()
+    table = B.load_table(rows, name, database, "replace", load_ts, source_label)
     n = spark.table(table).count()
     B.set_origin(spark, table, day, delivery, n)
     return n

@@ -73,7 +73,7 @@ def set_origin(spark: SparkSession, table: str, day: dt.date, delivery: int | No
 
 
 def bronze_state(spark: SparkSession, database: str = "bronze") -> DataFrame:
-    """One row per bronze table: ``nm_tabela, dt_carga, id_remessa, qt_linhas``."""
+    """One row per bronze table loaded from the lake: ``nm_tabela, dt_carga, id_remessa, qt_linhas``."""
     rows = []
     if spark.catalog.databaseExists(database):
         for t in spark.catalog.listTables(database):
@@ -81,11 +81,13 @@ def bronze_state(spark: SparkSession, database: str = "bronze") -> DataFrame:
                 continue
             props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES `{database}`.`{t.name}`").collect()}
             day = props.get(_PROPS[0])
+            if not day:
+                continue  # filled by another job, from no delivery
             rid = props.get(_PROPS[1])
             rows.append(
                 (
                     t.name,
-                    dt.date.fromisoformat(day) if day else None,
+                    dt.date.fromisoformat(day),
                     int(rid) if rid else None,
                     int(props[_PROPS[2]]) if props.get(_PROPS[2]) else None,
                 )

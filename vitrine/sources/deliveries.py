@@ -8,7 +8,8 @@ delivery id:
 Spark's partition discovery turns the folder names into the ``dt_carga`` and
 ``id_remessa`` columns, so listing and reading every delivery is one scan.
 Only files directly inside a delivery folder whose name ends in ``.csv``
-(case-sensitive) are read.
+(case-sensitive) are read. As everywhere in Spark, names that begin with ``_`` or
+``.`` are hidden: such files are not part of a delivery.
 
 Lines are numbered without reading any file whole: a large file is split
 across tasks, every split counts its lines, the counts of earlier splits of
@@ -30,6 +31,7 @@ NULL_TOKENS = [
 ]
 
 _CSV_GLOB = "*.csv"
+_FILE_COLUMNS = "id_remessa long, dt_carga date, nm_arquivo string, path string"
 
 
 def _partition_columns(df: DataFrame) -> list[Column]:
@@ -41,13 +43,21 @@ def _only(df: DataFrame, only: list[int] | None) -> DataFrame:
     return df if only is None else df.where(F.col("id_remessa").isin(list(only)))
 
 
+def _has_deliveries(df: DataFrame) -> bool:
+    """Whether any delivery folder holds a CSV file; without one the folder columns are unknown."""
+    return {"id_remessa", "dt_carga"} <= set(df.columns)
+
+
 def list_delivery_files(spark: SparkSession, root: str, only: list[int] | None = None) -> DataFrame:
     """One row per CSV file: ``id_remessa, dt_carga, nm_arquivo, path, qt_bytes``.
 
     File contents are not read: the binary-file source only lists the files
     when its ``content`` column is not selected.
     """
-    files = _only(spark.read.format("binaryFile").option("pathGlobFilter", _CSV_GLOB).load(root), only)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", _CSV_GLOB).load(root)
+    if not _has_deliveries(files):
+        return spark.createDataFrame([], f"{_FILE_COLUMNS}, qt_bytes long")
+    files = _only(files, only)
     return files.select(
         *_partition_columns(files),
         F.col("_metadata.file_name").alias("nm_arquivo"),
@@ -62,8 +72,11 @@ def read_delivery_lines(spark: SparkSession, root: str, only: list[int] | None =
     Columns: ``id_remessa, dt_carga, nm_arquivo, path, nr_linha, tx_linha``.
     Lines are split on ``\\n`` only, so a carriage return stays in the text.
     """
+    text = spark.read.option("lineSep", "\n").option("pathGlobFilter", _CSV_GLOB).text(root)
+    if not _has_deliveries(text):
+        return spark.createDataFrame([], f"{_FILE_COLUMNS}, nr_linha int, tx_linha string")
     raw = (
-        _only(spark.read.option("lineSep", "\n").option("pathGlobFilter", _CSV_GLOB).text(root), only)
+        _only(text, only)
         .select(
             "id_remessa",
             "dt_carga",
@@ -180,6 +193,17 @@ def delivery_manifest(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def bronze_table(dataset: Column) -> Column:
+    """The bronze table of a dataset.
+
+    Characters that no table name may hold become ``_``; a hash of the whole name then
+    keeps ``notas-2025`` and ``notas_2025`` apart.
+    """
+    plain = F.regexp_replace(dataset, "[^A-Za-z0-9_]", "_")
+    marked = F.concat(plain, F.lit("_"), F.lower(F.hex(F.crc32(F.encode(dataset, "UTF-8")))))
+    return F.concat(F.lit("bronze_"), F.when(plain == dataset, dataset).otherwise(marked))
+
+
 def dataset_routing(files: DataFrame, contracted: list[str]) -> DataFrame:
     """Map each delivered file to its dataset, bronze table and contract flag."""
     stem = F.regexp_replace("nm_arquivo", r"\.csv$", "")
@@ -187,6 +211,6 @@ def dataset_routing(files: DataFrame, contracted: list[str]) -> DataFrame:
         "id_remessa",
         "nm_arquivo",
         stem.alias("nm_dataset"),
-        F.concat(F.lit("bronze_"), stem).alias("nm_tabela"),
+        bronze_table(stem).alias("nm_tabela"),
         stem.isin(contracted).alias("flg_contrato"),
     )
