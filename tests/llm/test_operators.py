@@ -91,6 +91,20 @@ def test_large_groups_of_near_copies(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(_groups(sets)))
 
 
+def test_copies_similar_only_to_their_original(spark):
+    """Made-up pages: each copy has four other words changed, so no two copies are similar."""
+    pick = random.Random(9)
+    base = [f"word{i}" for i in range(200)]
+    texts = [" ".join(base)]
+    for _ in range(2000):
+        words = list(base)
+        for block in range(4):
+            words[50 * block + pick.randint(5, 45)] = f"new{pick.randint(0, 10**9)}"
+        texts.append(" ".join(words))
+    found = minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 @pytest.mark.parametrize("large", [2000, 1])
 def test_repeated_strings(docs, rows, monkeypatch, large):
     monkeypatch.setattr(suffix_dedup, "LARGE", large)

@@ -14,8 +14,6 @@ from vitrine.session import stored
 BUCKET = 32
 #: Members of larger ones that stay apart meet again where one of this many following bands is equal too.
 NEXT = 4
-#: Orders that name a large bucket's centre, so that a group in many buckets has several.
-CENTRES = 4
 
 
 def similar_groups(classes: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -26,20 +24,19 @@ def similar_groups(classes: DataFrame, similar: Callable[[DataFrame], DataFrame]
 
     A large bucket whose members then form one group is done. In the others, up to
     ``BUCKET`` members outside the main group are compared with every member, since the
-    one they are similar to may be none of the centres; more are split by a second band.
+    one they are similar to may be none of the centres. Where more are outside, the
+    bucket is split by a further band, until no bucket is left.
     """
-    pairs, large = _meet(classes.select("key", F.explode("bands").alias("band")))
+    members = classes.select("key", F.posexplode("bands").alias("at", "band"))
+    pairs, large = _meet(members.withColumns({"root": F.col("key"), "outside": F.lit(True), "reach": F.lit(0)}))
     roots = stored(components(similar(stored(pairs.distinct(), "pairs"))), "components")
-    few, many = _unsettled(large, roots)
-    at = F.array_position("bands", F.col("band")).cast("int")
-    second = lambda k: F.xxhash64("band", F.get("bands", F.pmod(at - 1 + k, F.size("bands"))))
-    again = many.join(classes.select("key", "bands"), "key").select(
-        "key", F.explode(F.array(*[second(k) for k in range(1, NEXT + 1)])).alias("band")
-    )
-    more = stored(similar(stored(few.union(_meet(again)[0]).distinct(), "pairs")), "links")
-    if more.isEmpty():
-        return roots
-    return stored(components(roots.toDF("a", "b").union(more)), "components")
+    while not large.isEmpty():
+        few, many = _unsettled(large, roots)
+        pairs, large = _meet(_split(many, classes))
+        more = stored(similar(stored(few.union(pairs).distinct(), "pairs")), "links")
+        if not more.isEmpty():
+            roots = stored(components(roots.toDF("a", "b").union(more)), "components")
+    return roots
 
 
 def _unsettled(large: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +45,7 @@ def _unsettled(large: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame
     Pairs of the members outside the main group with those of other groups, where they
     are few, and the members of the buckets where they are many.
     """
-    known = large.join(roots.withColumnRenamed("node", "key"), "key", "left")
+    known = large.drop("root", "outside").join(roots.withColumnRenamed("node", "key"), "key", "left")
     members = stored(known.withColumn("root", F.coalesce("root", "key")), "bucket-groups")
     sizes = members.groupBy("band", "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max_by("root", "n").alias("main"), (F.sum("n") - F.max("n")).alias("others"))
@@ -57,24 +54,44 @@ def _unsettled(large: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame
     outside = stored(outside.select("band", F.col("key").alias("x"), F.col("root").alias("own")), "outside-main-groups")
     met = members.join(outside, "band").filter("root != own")
     few = met.select(F.least("x", "key").alias("a"), F.greatest("x", "key").alias("b"))
-    return few, members.join(main.filter(f"others > {BUCKET}"), "band").select("key", "band")
+    many = members.join(main.filter(f"others > {BUCKET}"), "band")
+    return few, many.withColumn("outside", F.col("root") != F.col("main")).drop("main", "others")
+
+
+def _split(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members by their bucket and one of the ``NEXT`` bands after its last, once around at most."""
+    size = F.size("bands")
+    steps = F.sequence(F.lit(1), F.least(F.lit(NEXT), size - 1 - F.col("reach")))
+    each = members.join(classes.select("key", "bands"), "key").filter(F.col("reach") + 1 < size)
+    each = each.select("*", F.explode(steps).alias("step"))
+    at = F.pmod(F.col("at") + F.col("step"), size)
+    band = F.xxhash64("band", F.get("bands", at))
+    return each.select("key", at.alias("at"), band.alias("band"), "root", "outside", (F.col("reach") + F.col("step")).alias("reach"))
 
 
 def _meet(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of members of a bucket, and the members of large buckets.
+    """Pairs of members of different groups that share a bucket, and the members of large buckets.
 
-    In a large one every member meets the centre: the first in one of a few random orders.
+    In a large one every member meets the centre: the member in most large buckets, which
+    is nearest to what they have in common. Main groups have had theirs before.
     """
-    order = F.xxhash64("key", F.pmod("band", F.lit(CENTRES)))
-    buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min_by("key", order).alias("centre"))
-    shared = stored(members.join(stored(buckets.filter("n > 1"), "buckets"), "band"), "bucket-members")
-    large = shared.filter(f"n > {BUCKET}")
-    spokes = large.filter("key != centre").select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b"))
-    return _all_pairs(shared.filter(f"n <= {BUCKET}")).union(spokes), large.select("key", "band")
+    buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("x"), F.max("root").alias("y"))
+    buckets = stored(buckets.filter("x != y").select("band", "n"), "buckets")
+    shared = stored(members.join(buckets, "band"), "bucket-members")
+    large = shared.filter(f"n > {BUCKET}").drop("n")
+    times = stored(large.groupBy("key").agg(F.count("*").alias("times")), "large-buckets")
+    order = F.struct("outside", "times", F.xxhash64("key"))
+    centres = large.join(times, "key").groupBy("band").agg(F.max_by(F.struct("key", "root"), order).alias("centre"))
+    spokes = large.join(stored(centres, "centres"), "band").filter("root != centre.root")
+    spokes = spokes.select(F.least("centre.key", "key").alias("a"), F.greatest("centre.key", "key").alias("b"))
+    return _all_pairs(shared.filter(f"n <= {BUCKET}")).union(spokes), large
 
 
 def _all_pairs(members: DataFrame) -> DataFrame:
-    """All pairs within buckets of a bounded size."""
-    listed = members.groupBy("band").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-    ahead = listed.select("keys", F.posexplode("keys").alias("at", "a"))
-    return ahead.select("a", F.explode(F.slice("keys", F.col("at") + 2, F.size("keys"))).alias("b"))
+    """All pairs of different groups within buckets of a bounded size."""
+    listed = members.groupBy("band").agg(F.sort_array(F.collect_set(F.struct("key", "root"))).alias("all"))
+    ahead = listed.select("all", F.posexplode("all").alias("at", "one"))
+    others = F.filter(F.slice("all", F.col("at") + 2, F.size("all")), lambda x: x["root"] != F.col("one.root"))
+    return ahead.select("one", F.explode(others).alias("other")).select(
+        F.col("one.key").alias("a"), F.col("other.key").alias("b")
+    )

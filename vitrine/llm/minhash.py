@@ -11,8 +11,8 @@ coordinates propose pairs, whose similarity is then computed on the full sets.
 Documents with equal sets form one class, which takes part once. Buckets of up
 to 32 classes propose all their pairs. In larger ones every class is first paired
 with the bucket's centre. Where up to 32 classes then stay outside the bucket's
-main group, they meet all of its members; more are split by a second band. So the
-pairs grow with the members, never with their square.
+main group, they meet all of its members; more are split by further bands until
+none are left. So the pairs grow with the members, never with their square.
 
 Null and empty texts have no shingles and are linked with nothing. Documents
 with one id but different texts are judged by text. A null id is never the
