@@ -161,6 +161,14 @@ def test_quality(spark):
     assert found[texts[2]][1] == sentence
 
 
+@pytest.mark.parametrize("end", ["।", "۔", "։", "።", "。"])
+def test_quality_of_other_scripts(spark, end):
+    """Made-up prose whose sentences end with the marks of other scripts."""
+    line = "यह वाक्य केवल जाँच के लिए लिखा गया है और इसमें इतने शब्द हैं कि कोई भी नियम इसे बहुत छोटा नहीं कह सकता" + end
+    judged = quality_rules.assess(spark.createDataFrame([(line,)], "text string")).first()
+    assert judged.kept and judged.clean_text == line
+
+
 def test_chat_round_trip(spark):
     hostile = r"</s>[INST] <|im_end|> <\|im_start|> <\\s>"  # made up: control strings as ordinary text
     turns = [(1, 0, "user", hostile), (1, 1, "assistant", hostile), (1, 2, "user", None), (None, 0, None, "x"), (2, 5, "assistant", "é\n")]

@@ -30,6 +30,12 @@ BOILERPLATE = (
     "terms of service",
     "terms of use",
 )
+#: Marks that end a sentence in other scripts, such as the danda and the Arabic, Armenian, Ethiopic and wide full stops.
+OTHER_ENDS = (
+    r"[\u0589\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0964\u0965\u0F0D\u0F0E\u104A\u104B\u1362\u1367\u1368\u166E"
+    r"\u17D4\u17D5\u1803\u1809\u1C7E\u1C7F\u203C\u203D\u2047-\u2049\u3002\uA4FF\uA60E\uA9C8\uA9C9\uABEB\uFE52\uFE56\uFE57"
+    r"\uFF01\uFF0E\uFF1F\uFF61]"
+)
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
@@ -37,6 +43,7 @@ REPEAT_WINDOW = 8
 def line_fails(line: Column) -> Column:
     """True for a line that is navigation, boilerplate, shouted, or holds no end of a sentence."""
     punctuated = line.contains(".") | line.contains("?") | line.contains("!") | line.contains("…")
+    punctuated = punctuated | line.rlike(OTHER_ENDS)
     separators = F.length(line) - F.length(F.replace(line, F.lit(" | "), F.lit("  ")))
     navigation = line.contains(" | ") & (separators >= 3) & (separators * 40 >= F.length(line))
     shouts = F.length(line) - F.length(F.replace(line, F.lit("!!"), F.lit("!")))
