@@ -89,12 +89,38 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/vitrine-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+#: Removes a job's shuffle files when the job ends instead of when the driver collects garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, purpose: str, instead_of: DataFrame | None = None) -> DataFrame:
     """Write a table under the shared folder and read it back.
 
     Cuts the lineage so that a lost executor costs no recomputation, computes
     the rows once for all later uses, and tells the optimizer their real size.
+    The shuffle files behind the rows go once they are written, and so does
+    ``instead_of``, an earlier stored table that nothing needs any more.
     """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._stored_in = path
+    if instead_of is not None:
+        discard(instead_of)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` wrote; they and what was derived from them cannot be read again."""
+    for table in tables:
+        path = table.__dict__.pop("_stored_in", None)
+        if path:
+            folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            settings = table.sparkSession.sparkContext._jsc.hadoopConfiguration()
+            folder.getFileSystem(settings).delete(folder, True)
