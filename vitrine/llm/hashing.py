@@ -69,9 +69,8 @@ def text_slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[in
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (A-Z as a-z, separated by ASCII white space), and
-    the number of the first word of each text (with the end of the last)."""
+def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word (separated by ASCII white space or the end of its text) begins and ends."""
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = ~SPACE[data]
     begins = inside.copy()
@@ -82,5 +81,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = np.flatnonzero(~inside)
     end = ends[np.searchsorted(ends, start)] if len(start) else start
     end = np.minimum(end, offsets[np.searchsorted(offsets, start, "right")]) if len(start) else end
-    hashes = mix(range_hashes(prefix_hashes(data, LOWER), start, end) + U(1) * (end - start).astype(U))
+    return start, end
+
+
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, values: np.ndarray = LOWER
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words (by default with A-Z as a-z), and the number of the
+    first word of each text (with the end of the last)."""
+    start, end = word_ranges(data, offsets)
+    hashes = mix(range_hashes(prefix_hashes(data, values), start, end) + U(1) * (end - start).astype(U))
     return hashes, np.searchsorted(start, offsets)

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontaminate, line_dedup, minhash, packing, quality_rules, scoring, suffix_dedup, warc
+from vitrine.llm import (
+    decontaminate,
+    line_dedup,
+    minhash,
+    packing,
+    periodic_runs,
+    quality_rules,
+    scoring,
+    suffix_dedup,
+    warc,
+)
 from vitrine.llm.expressions import plain
 from vitrine.session import stored
 
@@ -79,3 +89,25 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to a language model that has not seen the held-out ones."""
     return scoring.score(table(spark, folder, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How much each document repeats itself: its runs, the longest of them, and what stays without them.
+
+    Of runs of equal length the first, then the one of the smallest period, is the longest.
+    """
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(
+        F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("back"), (-r["period"]).alias("less")))
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "row.doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-longest["back"]).alias("start"),
+        longest["length"].alias("length"),
+        (-longest["less"]).alias("period"),
+        F.floor(1000 * longest["length"] / -longest["less"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
