@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import (
     decontaminate,
+    embedding_neighbours,
     line_dedup,
     minhash,
     packing,
@@ -51,6 +52,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate vectors, and the one of each group to keep."""
+    groups = embedding_neighbours.near_embeddings(table(spark, folder, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, tokenized and packed into sequences of 4,096 tokens."""
     return packing.pack(table(spark, folder, "documents"))
