@@ -9,9 +9,11 @@ delivery a bronze table holds is kept in its table properties.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SOURCE_LABEL = "excel"
 MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
@@ -32,17 +34,42 @@ def ensure_namespace(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
 
 
+def _switch(spark: SparkSession, database: str, table: str, schema: StructType, folder: str) -> None:
+    """Point ``database.table`` to the rows in ``folder``, creating the table if there is none."""
+    name = f"`{database}`.`{table}`"
+    if spark.catalog.tableExists(name):
+        if [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in schema]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ({', '.join(map(repr, _PROPS))})")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")  # its files stay: the table never owned them
+    spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
+
+
 def save_table(df: DataFrame, database: str, table: str, mode: str = "replace") -> str:
-    """Write ``df`` as table ``database.table`` stored in the database's folder.
+    """Write ``df`` as table ``database.table``, stored in the database's folder.
 
-    The table's path is given explicitly, so replacing it also works when a
-    previous catalog lost track of a table whose files are still there.
+    Every replacement is written to a folder of its own, and then the catalog switches to
+    it. So a reader of the table never meets half-written or missing files, ``df`` may read
+    the table it replaces, and sessions with different catalogs can share one warehouse.
+    Folders of earlier versions stay for those who still read them.
     """
     spark = df.sparkSession
     ensure_namespace(spark, database)
-    location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
     name = f"`{database}`.`{table}`"
-    df.write.mode(MODES[mode]).format("parquet").option("path", f"{location}/{table}").saveAsTable(name)
+    exists = spark.catalog.tableExists(name)
+    if mode == "append" and exists:
+        df.write.mode("append").format("parquet").saveAsTable(name)
+        return name
+    if mode == "fail" and exists:
+        raise FileExistsError(f"table {database}.{table} exists")
+    if mode not in MODES:
+        raise ValueError(f"unknown mode {mode!r}; choose one of {', '.join(MODES)}")
+    location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    folder = f"{location}/{table}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    _switch(spark, database, table, df.schema, folder)
     return name
 
 
