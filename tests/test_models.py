@@ -84,7 +84,9 @@ def test_forecast_beats_mean_on_held_out_days(spark):
     assert inside >= 0.8
 
 
-def test_forecast_skips_short_channels(spark):
-    rows = [("novo", dt.date(2025, 1, 1) + dt.timedelta(days=d), 10.0) for d in range(5)]
+def test_short_history_is_forecast_by_about_its_mean(spark):
+    rows = [("novo", dt.date(2025, 1, 1) + dt.timedelta(days=d), 10.0 + d % 2) for d in range(6)]
     daily = spark.createDataFrame(rows, "cd_canal string, dt_venda date, vl_receita double")
-    assert ML.daily_revenue_forecast(daily).count() == 0
+    forecast = ML.daily_revenue_forecast(daily).collect()
+    assert len(forecast) == 14
+    assert all(9.5 < r.vl_receita_prevista < 11.5 for r in forecast)

@@ -45,8 +45,8 @@ def test_day_read_prunes_other_days(spark):
     L.write_snapshots(rows, lake, "vendas", [dt.date(2025, 1, d) for d in (1, 2, 3)])
     df = L.read_day(spark, lake, "vendas", dt.date(2025, 1, 2))
     assert [r.id_venda for r in df.collect()] == ["v2"]
-    text = plan(df)
-    assert "PartitionFilters: [isnotnull(ano" in text and "(dia" in text
+    folders = {name.rsplit("/", 1)[0] for name in df.inputFiles()}
+    assert [f.endswith("/vendas/ano=2025/mes=01/dia=02") for f in folders] == [True]
 
 
 def test_results_do_not_depend_on_partitioning(spark):

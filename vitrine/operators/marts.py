@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import calendar_columns
@@ -145,6 +145,11 @@ def price_comparison(quotes: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def position_label(gaps: Column, quotes: Column) -> Column:
+    """The market position from the sum of the percentage gaps of some quotes."""
+    return F.when(gaps > quotes * 5, "caro").when(gaps < quotes * -5, "barato").otherwise("competitivo")
+
+
 def market_position(comparison: DataFrame) -> DataFrame:
     """Market price statistics and position per quoted product.
 
@@ -169,10 +174,7 @@ def market_position(comparison: DataFrame) -> DataFrame:
         round_money(F.col("_max")).alias("vl_preco_maximo_mercado"),
         round_money(exact_mean(pct_sum, n)).alias("vl_pct_diferenca_media"),
         F.col("qt_concorrentes_mais_baratos").cast("long").alias("qt_concorrentes_mais_baratos"),
-        F.when(pct_sum > n * 5, "caro")
-        .when(pct_sum < n * -5, "barato")
-        .otherwise("competitivo")
-        .alias("st_posicao_mercado"),
+        position_label(pct_sum, n).alias("st_posicao_mercado"),
     )
 
 

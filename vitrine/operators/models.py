@@ -88,7 +88,7 @@ _FORECAST_SCHEMA = (
 )
 
 
-def _fit_and_forecast(horizon: int, min_days: int):
+def _fit_and_forecast(horizon: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("dt_venda")
         days = pd.to_datetime(pdf["dt_venda"])
@@ -98,19 +98,19 @@ def _fit_and_forecast(horizon: int, min_days: int):
         y = pdf["vl_receita"].astype(float).to_numpy()
 
         def design(tt: np.ndarray, dd: np.ndarray) -> np.ndarray:
-            cols = [np.ones_like(tt)]
-            if len(pdf) >= min_days:
-                cols += [tt] + [(dd == d).astype(float) for d in range(1, 7)]
-            return np.column_stack(cols)
+            return np.column_stack([tt / 28] + [(dd == d).astype(float) for d in range(7)])
 
         X = design(t, dow)
-        beta, *_ = np.linalg.lstsq(X, y, rcond=None)
-        resid = y - X @ beta
+        centre, mean = X.mean(axis=0), y.mean()
+        # Every effect is drawn towards zero as if by one more day that shows none.
+        inner = (X - centre).T @ (X - centre) + np.eye(X.shape[1])
+        beta = np.linalg.solve(inner, (X - centre).T @ (y - mean))
+        resid = y - mean - (X - centre) @ beta
         sigma = float(np.sqrt(np.sum(resid**2) / max(len(y) - X.shape[1], 1)))
         last = days.iloc[-1]
         future = pd.date_range(last + pd.Timedelta(days=1), periods=horizon, freq="D")
         tf = ((future - t0).days).to_numpy(dtype=float)
-        pred = design(tf, future.dayofweek.to_numpy()) @ beta
+        pred = mean + (design(tf, future.dayofweek.to_numpy()) - centre) @ beta
         return pd.DataFrame(
             {
                 "cd_canal": pdf["cd_canal"].iloc[0],
@@ -124,15 +124,15 @@ def _fit_and_forecast(horizon: int, min_days: int):
     return fit
 
 
-def daily_revenue_forecast(daily: DataFrame, horizon: int = 14, min_days: int = 28) -> DataFrame:
+def daily_revenue_forecast(daily: DataFrame, horizon: int = 14) -> DataFrame:
     """Forecast the next ``horizon`` days of revenue per channel from its daily totals.
 
     ``daily`` has one row per channel and day (``cd_canal, dt_venda,
-    vl_receita``). Channels with fewer than ``min_days`` days of history
-    are forecast by their mean. The interval is +-1.96 residual standard deviations.
+    vl_receita``). The trend and the weekdays' effects are fitted with a penalty that
+    fades as days add up, so a short history is forecast by about its mean. The interval is +-1.96 residual standard deviations.
     """
     series = daily.select("cd_canal", "dt_venda", F.col("vl_receita").cast("double").alias("vl_receita"))
-    return series.groupBy("cd_canal").applyInPandas(_fit_and_forecast(horizon, min_days), _FORECAST_SCHEMA)
+    return series.groupBy("cd_canal").applyInPandas(_fit_and_forecast(horizon), _FORECAST_SCHEMA)
 
 
 def backtest_split(daily: DataFrame, holdout_days: int) -> tuple[DataFrame, DataFrame]:

@@ -377,7 +377,73 @@ FROM sv s JOIN sp p ON s.id_produto = p.id_produto
 GROUP BY 1, 2"""
 
 #: Query name -> SQL, for the reports that SQL can state exactly.
+MARKET_PRICE_AT_SALE_SQL = f"""
+WITH {SILVER_CTES},
+sales AS (SELECT *, row_number() OVER () AS nr FROM sv),
+latest AS (
+  SELECT nr, nm_concorrente, min(vl_preco_concorrente) AS price
+  FROM (SELECT s.nr, q.nm_concorrente, q.vl_preco_concorrente,
+               rank() OVER (PARTITION BY s.nr, q.nm_concorrente ORDER BY q.dt_coleta DESC) AS newest
+        FROM sales s JOIN sq q ON s.id_produto = q.id_produto AND q.dt_coleta <= s.dt_venda)
+  WHERE newest = 1 GROUP BY nr, nm_concorrente),
+market AS (SELECT nr, count(*) AS n, min(price) AS low, sum(price) AS total FROM latest GROUP BY nr)
+SELECT s.* EXCLUDE (nr), coalesce(n, 0) AS qt_concorrentes, low AS vl_preco_minimo_mercado,
+       CAST(total AS DOUBLE) / n AS vl_preco_medio_mercado,
+       CASE WHEN vl_preco_unitario * n > total THEN 'acima_mercado'
+            WHEN vl_preco_unitario * n < total THEN 'abaixo_mercado'
+            WHEN vl_preco_unitario * n = total THEN 'par_mercado' END AS st_competitividade
+FROM sales s LEFT JOIN market m ON s.nr = m.nr
+"""
+
+MISTYPED_QUOTE_IMPACT_SQL = f"""
+WITH comparison AS ({PRICE_COMPARISON_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id_produto, nm_produto, cd_categoria, vl_preco_atual
+                               ORDER BY vl_preco_concorrente) AS nr,
+         count(*) OVER (PARTITION BY id_produto, nm_produto, cd_categoria, vl_preco_atual) AS n
+  FROM comparison),
+middle AS (
+  SELECT *, min(CASE WHEN nr = (n + 1) // 2 THEN vl_preco_concorrente END)
+            OVER (PARTITION BY id_produto, nm_produto, cd_categoria, vl_preco_atual) AS median
+  FROM ranked),
+marked AS (SELECT *, vl_preco_concorrente >= 5 * median OR 5 * vl_preco_concorrente <= median AS odd FROM middle),
+totals AS (
+  SELECT id_produto, nm_produto, cd_categoria, vl_preco_atual, count(*) AS qt_concorrentes,
+         count(*) FILTER (odd) AS qt_suspeitas, any_value(median) AS vl_mediana_mercado,
+         sum(vl_pct_diferenca) AS gaps, sum(vl_pct_diferenca) FILTER (NOT odd) AS other_gaps
+  FROM marked GROUP BY ALL),
+labelled AS (
+  SELECT *, CASE WHEN gaps > 5 * qt_concorrentes THEN 'caro'
+                 WHEN gaps < -5 * qt_concorrentes THEN 'barato' ELSE 'competitivo' END AS st_posicao_mercado,
+         CASE WHEN other_gaps > 5 * (qt_concorrentes - qt_suspeitas) THEN 'caro'
+              WHEN other_gaps < -5 * (qt_concorrentes - qt_suspeitas) THEN 'barato'
+              ELSE 'competitivo' END AS st_posicao_sem_suspeitas
+  FROM totals WHERE qt_suspeitas > 0)
+SELECT * EXCLUDE (gaps, other_gaps), st_posicao_mercado <> st_posicao_sem_suspeitas AS flg_muda_posicao FROM labelled
+"""
+
+TRUSTED_SALES_SQL = f"""
+WITH {SILVER_CTES},
+mended AS (
+  SELECT DISTINCT * REPLACE (
+    CASE WHEN regexp_replace(trim(lower(strip_accents(cd_canal)), ' '), ' +', ' ', 'g') IN ('ecommerce', 'loja_fisica')
+         THEN trim(lower(strip_accents(cd_canal)), ' ') ELSE cd_canal END AS cd_canal) FROM sv),
+judged AS (
+  SELECT *, concat_ws(',',
+    CASE WHEN id_venda IS NULL OR id_cliente IS NULL OR id_produto IS NULL OR cd_canal IS NULL
+           OR qt_itens IS NULL OR vl_preco_unitario IS NULL OR vl_receita IS NULL THEN 'not_null' END,
+    CASE WHEN count(id_venda) OVER (PARTITION BY id_venda) > 1 THEN 'unique' END,
+    CASE WHEN cd_canal NOT IN ('ecommerce', 'loja_fisica') THEN 'accepted_values' END,
+    CASE WHEN id_cliente NOT IN (SELECT id_cliente FROM clientes)
+           OR id_produto NOT IN (SELECT id_produto FROM produtos) THEN 'relationships' END) AS reasons
+  FROM mended)
+SELECT * EXCLUDE (reasons), nullif(reasons, '') AS tx_motivos FROM judged
+"""
+
 BY_QUERY = {
+    "market_price_at_sale": MARKET_PRICE_AT_SALE_SQL,
+    "mistyped_quote_impact": MISTYPED_QUOTE_IMPACT_SQL,
+    "trusted_sales_load": TRUSTED_SALES_SQL,
     "conform_customers": CONFORM_CUSTOMERS_SQL,
     "conform_products": CONFORM_PRODUCTS_SQL,
     "conform_sales": CONFORM_SALES_SQL,

@@ -15,7 +15,9 @@ from vitrine.operators import approx as X
 from vitrine.operators import conform as C
 from vitrine.operators import marts as M
 from vitrine.operators import models as ML
+from vitrine.operators import prices as P
 from vitrine.operators import quality as Q
+from vitrine.plans import trusted as S
 from vitrine.sources import tables as T
 
 
@@ -131,6 +133,21 @@ def competitor_undercut_summary(spark: SparkSession, root: str) -> DataFrame:
     return A.competitor_undercut_summary(price_comparison(spark, root))
 
 
+def market_price_at_sale(spark: SparkSession, root: str) -> DataFrame:
+    return P.market_price_at_sale(silver_sales(spark, root), silver_quotes(spark, root))
+
+
+def mistyped_quote_impact(spark: SparkSession, root: str) -> DataFrame:
+    return P.mistyped_quote_impact(price_comparison(spark, root))
+
+
+def trusted_sales_load(spark: SparkSession, root: str) -> DataFrame:
+    """Write the trusted and the quarantine table of sales; read both back together."""
+    sales, customers, products = silver_sales(spark, root), silver_customers(spark, root), silver_products(spark, root)
+    trusted, quarantine = S.load_trusted_sales(sales, customers, products)
+    return spark.table(quarantine).unionByName(spark.table(trusted), allowMissingColumns=True)
+
+
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
     return A.top_products_per_category(product_revenue_ranking(spark, root))
 

@@ -8,9 +8,8 @@ its load day:
 A later delivery on the same day replaces that day's snapshot and leaves
 every other day untouched (dynamic partition overwrite); with overwrite off
 an existing day makes the write fail. Each snapshot row carries
-``_id_remessa``, the delivery it came from. Readers select days through the
-``ano``/``mes``/``dia`` partition columns, so a one-day read lists and scans
-only that day's folder.
+``_id_remessa``, the delivery it came from. A one-day read opens that day's
+folder alone, so it lists and scans no other day.
 """
 
 from __future__ import annotations
