@@ -39,10 +39,8 @@ def test_global_rank_never_uses_a_single_partition_for_rows(spark):
 
 def test_day_read_prunes_other_days(spark):
     lake = tempfile.mkdtemp(prefix="vitrine-lake-")
-    rows = spark.createDataFrame(
-        [(dt.date(2025, 1, d), f"v{d}", 1) for d in (1, 2, 3)], "dt_carga date, id_venda string, _id_remessa long"
-    )
-    L.write_snapshots(rows, lake, "vendas", [dt.date(2025, 1, d) for d in (1, 2, 3)])
+    for d in (1, 2, 3):
+        L.write_day(spark.createDataFrame([(f"v{d}", 1)], "id_venda string, _id_remessa long"), lake, "vendas", dt.date(2025, 1, d))
     df = L.read_day(spark, lake, "vendas", dt.date(2025, 1, 2))
     assert [r.id_venda for r in df.collect()] == ["v2"]
     folders = {name.rsplit("/", 1)[0] for name in df.inputFiles()}

@@ -1,7 +1,9 @@
 """Dataset contracts and the validation gate.
 
-A contract names a dataset's columns, each with a type (``string``,
-``bigint`` or ``double``) and whether it is required. A delivered file is
+A contract names a dataset's columns, each with a type (``string``, ``bigint``,
+``double``, ``boolean`` or ``timestamp``) and whether it is required. Users
+supply contracts as data: one JSON file per dataset (``read_contracts``), or the
+same as a dictionary (``parse_contracts``). A delivered file is
 valid when its header has exactly the contract's columns (in any order),
 every line has as many fields as the header, no required value is null and
 every typed value parses as its type. Files of datasets without a contract
@@ -14,11 +16,29 @@ partial result per task), plus a header comparison on one row per file.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+SPARK_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "timestamp": TimestampNTZType(),
+}
 
 
 @dataclass(frozen=True)
@@ -27,9 +47,17 @@ class Field:
     type: str = "string"
     required: bool = False
 
+    def __post_init__(self) -> None:
+        if self.type not in SPARK_TYPES:
+            raise ValueError(f"column {self.name}: unknown type {self.type!r}; choose one of {', '.join(SPARK_TYPES)}")
+
+
+#: Contracts by dataset, the name of its file without ``.csv``.
+Contracts = dict[str, list[Field]]
+
 
 #: The four contracted datasets; * = required.
-CONTRACTS: dict[str, list[Field]] = {
+CONTRACTS: Contracts = {
     "clientes": [
         Field("id_cliente", required=True),
         Field("nome_cliente", required=True),
@@ -62,19 +90,35 @@ CONTRACTS: dict[str, list[Field]] = {
     ],
 }
 
-SPARK_TYPES: dict[str, DataType] = {"string": StringType(), "bigint": LongType(), "double": DoubleType()}
-
 #: What a value must look like, after trimming spaces, to be of a type.
 TYPE_PATTERNS = {
     "bigint": r"^[+-]?[0-9]+$",
     "double": r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$",
+    "boolean": r"^(True|TRUE|true|False|FALSE|false)$",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$",
 }
 
 
-def contract_schema(dataset: str) -> StructType:
+def parse_contracts(data: dict) -> Contracts:
+    """Contracts from plain data: ``{dataset: {column: {"type": ..., "required": ...}}}``.
+
+    A column is an optional string unless it says otherwise. Unknown types and
+    unknown settings are errors.
+    """
+    return {dataset: [Field(name, **settings) for name, settings in columns.items()] for dataset, columns in data.items()}
+
+
+def read_contracts(spark: SparkSession, folder: str) -> Contracts:
+    """The contracts of a folder: each file ``<dataset>.json`` holds one dataset's columns."""
+    files = spark.read.option("wholetext", True).option("pathGlobFilter", "*.json").text(folder)
+    texts = files.select(F.regexp_replace("_metadata.file_name", r"\.json$", ""), "value").collect()
+    return parse_contracts({dataset: json.loads(text) for dataset, text in texts})
+
+
+def contract_schema(dataset: str, contracts: Contracts = CONTRACTS) -> StructType:
     """The contract as a Spark schema (nullability as declared)."""
     return StructType(
-        [StructField(f.name, SPARK_TYPES[f.type], not f.required) for f in CONTRACTS[dataset]]
+        [StructField(f.name, SPARK_TYPES[f.type], not f.required) for f in contracts[dataset]]
     )
 
 
@@ -87,7 +131,10 @@ def conforms(value: Column, type_name: str) -> Column:
     """Whether a non-null text value is of ``type_name`` (strings always are)."""
     if type_name == "string":
         return F.lit(True)
-    return F.trim(value).rlike(TYPE_PATTERNS[type_name])
+    alike = F.trim(value).rlike(TYPE_PATTERNS[type_name])
+    if type_name == "timestamp":  # the pattern also fits days and hours that do not exist
+        return alike & F.trim(value).try_cast(SPARK_TYPES[type_name]).isNotNull()
+    return alike
 
 
 def typed_value(value: Column, type_name: str) -> Column:
@@ -109,7 +156,7 @@ def field_of(header: Column, values: Column, name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(values, F.greatest(pos, F.lit(1))))
 
 
-def gate_report(parsed: DataFrame, headers: DataFrame) -> DataFrame:
+def gate_report(parsed: DataFrame, headers: DataFrame, contracts: Contracts = CONTRACTS) -> DataFrame:
     """Every contract violation of every file.
 
     ``parsed`` holds the data lines (``path, id_remessa, nm_arquivo,
@@ -124,7 +171,7 @@ def gate_report(parsed: DataFrame, headers: DataFrame) -> DataFrame:
     even = F.col("nr_campos") == F.size("cabecalho")
     aggs = [F.count_if(~even).alias("campos")]
     measures: list[tuple[str, str, str]] = []
-    for dataset, fields in CONTRACTS.items():
+    for dataset, fields in contracts.items():
         for f in fields:
             v = field_of(F.col("cabecalho"), F.col("campos"), f.name)
             present = F.array_contains("cabecalho", f.name)
@@ -144,11 +191,14 @@ def gate_report(parsed: DataFrame, headers: DataFrame) -> DataFrame:
         "id_remessa", "nm_arquivo", f"stack({len(measures) + 1}, {stack}) AS (nm_regra, nm_coluna, qt_falhas)"
     ).where(F.col("qt_falhas") > 0)
 
+    cols = ["id_remessa", "nm_arquivo", "nm_coluna", "nm_regra", "qt_falhas"]
+    if not contracts:
+        return counts.select(*cols)
     contract_cols = F.create_map(
-        *[x for d, fs in CONTRACTS.items() for x in (F.lit(d), F.array(*[F.lit(f.name) for f in fs]))]
+        *[x for d, fs in contracts.items() for x in (F.lit(d), F.array(*[F.lit(f.name) for f in fs]))]
     )
     expected = F.element_at(contract_cols, dataset_of(F.col("nm_arquivo")))
-    hdr = headers.where(dataset_of(F.col("nm_arquivo")).isin(list(CONTRACTS))).select(
+    hdr = headers.where(dataset_of(F.col("nm_arquivo")).isin(list(contracts))).select(
         "id_remessa", "nm_arquivo", "cabecalho", expected.alias("_esperado")
     )
     missing = hdr.select(
@@ -158,8 +208,6 @@ def gate_report(parsed: DataFrame, headers: DataFrame) -> DataFrame:
         "id_remessa", "nm_arquivo", F.explode(F.array_except("cabecalho", "_esperado")).alias("nm_coluna")
     ).withColumn("nm_regra", F.lit("coluna_extra"))
     drift = missing.unionByName(extra).withColumn("qt_falhas", F.lit(1).cast("long"))
-
-    cols = ["id_remessa", "nm_arquivo", "nm_coluna", "nm_regra", "qt_falhas"]
     return counts.select(*cols).unionByName(drift.select(*cols)).select(
         F.col("id_remessa").cast("long"),
         "nm_arquivo",
@@ -169,11 +217,11 @@ def gate_report(parsed: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(parsed: DataFrame, dataset: str) -> DataFrame:
+def typed_rows(parsed: DataFrame, dataset: str, contracts: Contracts = CONTRACTS) -> DataFrame:
     """Data lines of a contracted dataset as contract-typed columns, by header name."""
     cols = [
         typed_value(field_of(F.col("cabecalho"), F.col("campos"), f.name), f.type).alias(f.name)
-        for f in CONTRACTS[dataset]
+        for f in contracts[dataset]
     ]
     return parsed.select("id_remessa", "dt_carga", "nm_arquivo", "nr_linha", *cols)
 
@@ -184,7 +232,7 @@ def text_rows(parsed: DataFrame, header: list[str]) -> DataFrame:
     return parsed.select("id_remessa", "dt_carga", "nm_arquivo", "nr_linha", *cols)
 
 
-def schema_violations(df: DataFrame, dataset: str) -> DataFrame:
+def schema_violations(df: DataFrame, dataset: str, contracts: Contracts = CONTRACTS) -> DataFrame:
     """Violations of an already-typed table against its contract.
 
     Used when a stored snapshot is loaded again: the columns must match by
@@ -192,7 +240,7 @@ def schema_violations(df: DataFrame, dataset: str) -> DataFrame:
     null). Rows: ``nm_coluna, nm_regra, qt_falhas``.
     """
     spark = df.sparkSession
-    contract = {f.name: f for f in CONTRACTS[dataset]}
+    contract = {f.name: f for f in contracts[dataset]}
     types = {f.name: f.dataType for f in df.schema.fields}
     problems = [(c, "coluna_ausente", 1) for c in contract if c not in types]
     problems += [(c, "coluna_extra", 1) for c in types if c not in contract]

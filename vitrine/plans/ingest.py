@@ -10,40 +10,45 @@ are blocked (``bloqueado``). Files of valid deliveries are loaded
 replaces its bronze table, read back from its lake snapshot. Files of
 datasets without a contract load unchecked, all columns as text.
 
-Instead of looping over deliveries, one run computes every file's outcome
-in one pass and then writes each dataset once: all its winning day
-snapshots in one partitioned write, and its bronze table once. The result
-equals processing the deliveries one by one.
-
-A ledger of processed files (``<lake>/_remessas``) is appended only after
-all writes of a run succeed. A stopped run leaves no ledger entries, so the
-next run takes up the same deliveries again; every write replaces what it
-targets, so the rerun ends in the same lake and bronze as an uninterrupted
-run, and a run with nothing new changes nothing.
+Contracts are data, found by dataset name, and each dataset can have a lake
+name of its own. A plain folder of files is ingested by ``ingest_folder``.
+
+Each delivered line is read twice, to number and to parse it, and all further
+work uses the parsed rows. Deliveries are then written one by one. Each leaves a
+note when it begins (``<lake>/_iniciadas``) and an entry in the ledger
+(``<lake>/_remessas``) when all its writes are done. So a stopped run goes on
+with the delivery that it was writing, and a run with nothing new changes
+nothing. Snapshots that a later pending delivery of the same day replaces, and
+bronze tables that a later one fills, are written once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from vitrine.operators import contracts as K
+from vitrine.operators import prices as P
+from vitrine.session import discard, stored
 from vitrine.sources import bronze as B
 from vitrine.sources import deliveries as D
 from vitrine.sources import lake as L
 
 LEDGER = "_remessas"
+STARTED = "_iniciadas"
 VIOLATIONS = "_violacoes"
 LOADED, REJECTED, BLOCKED = "carregado", "rejeitado", "bloqueado"
 
-_LEDGER_SCHEMA = (
+_STATUS_SCHEMA = (
     "id_remessa long, dt_carga date, nm_arquivo string, st_carga string, flg_contrato boolean, "
-    "qt_linhas long, inserted_at timestamp_ntz"
+    "qt_linhas long, nm_dataset_lago string"
 )
+_LEDGER_SCHEMA = _STATUS_SCHEMA + ", inserted_at timestamp_ntz"
 
 
 class IngestStopped(RuntimeError):
@@ -54,7 +59,7 @@ def read_ledger(spark: SparkSession, lake_root: str) -> DataFrame:
     path = f"{lake_root}/{LEDGER}"
     if not L.path_exists(spark, path):
         return spark.createDataFrame([], _LEDGER_SCHEMA)
-    return spark.read.parquet(path)
+    return spark.read.schema(_LEDGER_SCHEMA).parquet(path)
 
 
 def ingest_report(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -68,7 +73,10 @@ def ingest_report(spark: SparkSession, lake_root: str) -> DataFrame:
 
 
 class Deliveries:
-    """Parsed view of the delivery folders under a landing root."""
+    """Parsed view of the delivery folders under a landing root, or of one plain folder.
+
+    ``day``: the load day of a plain folder; ``pattern``: the names of the files wanted.
+    """
 
     def __init__(
         self,
@@ -76,25 +84,26 @@ class Deliveries:
         landing_root: str,
         skip: DataFrame | None = None,
         only: list[int] | None = None,
+        contracts: K.Contracts = K.CONTRACTS,
+        day: dt.date | None = None,
+        pattern: str = D.CSV_FILES,
     ):
-        self.spark = spark
-        files = D.list_delivery_files(spark, landing_root, only)
-        lines = D.read_delivery_lines(spark, landing_root, only)
+        self.contracts = contracts
+        files = D.list_delivery_files(spark, landing_root, only, day, pattern)
+        lines = D.read_delivery_lines(spark, landing_root, only, day, pattern)
         if skip is not None:
             files = files.join(skip, "id_remessa", "left_anti")
             lines = lines.join(skip, "id_remessa", "left_anti")
         self.files = files
-        self.lines = lines
-        self.headers = lines.where(F.col("nr_linha") == 1).select(
-            "path", "id_remessa", "nm_arquivo", D.header_names(F.col("tx_linha")).alias("cabecalho")
-        )
-        self.parsed = D.parse_delivery_files(lines)
+        self.lines = stored(D.line_fields(lines), "delivery-lines")
+        self.headers = self.lines.where(F.col("nr_linha") == 1).select("path", "id_remessa", "nm_arquivo", "cabecalho")
+        self.parsed = D.under_headers(self.lines)
 
     def manifest(self) -> DataFrame:
         return D.delivery_manifest(self.files, self.lines)
 
     def violations(self) -> DataFrame:
-        return K.gate_report(self.parsed, self.headers)
+        return K.gate_report(self.parsed, self.headers, self.contracts)
 
     def status(self, violations: DataFrame | None = None) -> DataFrame:
         """Per file: ``id_remessa, dt_carga, nm_arquivo, st_carga, flg_contrato, qt_linhas`` (data lines)."""
@@ -112,19 +121,84 @@ class Deliveries:
             "dt_carga",
             "nm_arquivo",
             st.alias("st_carga"),
-            K.dataset_of(F.col("nm_arquivo")).isin(list(K.CONTRACTS)).alias("flg_contrato"),
+            K.dataset_of(F.col("nm_arquivo")).isin(list(self.contracts)).alias("flg_contrato"),
             F.greatest(F.col("qt_linhas") - 1, F.lit(0)).cast("long").alias("qt_linhas"),
         )
 
+    def rows_of(self, delivery: int, file_name: str) -> DataFrame:
+        """One file's rows as they are stored: typed by its contract, or as text without one."""
+        own = (F.col("id_remessa") == delivery) & (F.col("nm_arquivo") == file_name)
+        dataset = _stem(file_name)
+        if dataset in self.contracts:
+            typed = K.typed_rows(self.parsed.where(own), dataset, self.contracts)
+        else:
+            header = self.headers.where(own).first()
+            typed = K.text_rows(self.parsed.where(own), list(header["cabecalho"]) if header else [])
+        columns = [c for c in typed.columns if c not in ("id_remessa", "dt_carga", "nm_arquivo", "nr_linha")]
+        return typed.select(*columns, F.col("id_remessa").alias(L.LINEAGE))
+
 
 def _stem(file_name: str) -> str:
     return file_name[: -len(".csv")] if file_name.endswith(".csv") else file_name
 
 
-def _typed(parsed: DataFrame, dataset: str, header: list[str] | None) -> DataFrame:
-    if dataset in K.CONTRACTS:
-        return K.typed_rows(parsed, dataset)
-    return K.text_rows(parsed, header or [])
+@dataclass
+class Target:
+    """Where accepted files go and what is noted with them."""
+
+    spark: SparkSession
+    lake_root: str
+    database: str = "bronze"
+    load_ts: dt.datetime = field(default_factory=lambda: dt.datetime.now().replace(microsecond=0))
+    source_label: str = B.SOURCE_LABEL
+    contracts: K.Contracts = field(default_factory=lambda: K.CONTRACTS)
+    lake_names: dict[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        names = list(self.lake_names.values())
+        if len(set(names)) < len(names) or any(not n or n.startswith(("_", ".")) or "/" in n for n in names):
+            raise ValueError(f"lake names must differ and name plain folders: {', '.join(names)}")
+
+    def lake_name(self, dataset: str) -> str:
+        return self.lake_names.get(dataset, dataset)
+
+    def note(self, status: list[tuple], violations: DataFrame) -> None:
+        """Report violations, then enter the files in the ledger."""
+        stamped = violations.withColumn("inserted_at", F.lit(self.load_ts).cast("timestamp_ntz"))
+        if not stamped.isEmpty():
+            stamped.write.mode("append").parquet(f"{self.lake_root}/{VIOLATIONS}")
+        entries = self.spark.createDataFrame([(*row, self.load_ts) for row in status], _LEDGER_SCHEMA)
+        entries.coalesce(1).write.mode("append").parquet(f"{self.lake_root}/{LEDGER}")
+
+
+def _in_order(status: list[Row]) -> list[tuple[int, dt.date, list[Row]]]:
+    """The loaded files by delivery, in the order in which deliveries take effect."""
+    loaded = [r for r in status if r["st_carga"] == LOADED]
+    keys = sorted({(r["dt_carga"], r["id_remessa"]) for r in loaded})
+    return [(number, day, [r for r in loaded if r["id_remessa"] == number]) for day, number in keys]
+
+
+def _load(target: Target, batch: Deliveries, files: list[Row], newest: dict, tick: Callable[[], None]) -> None:
+    """Write one delivery's files: each a snapshot, and bronze from those that are the newest of their dataset."""
+    for r in sorted(files, key=lambda r: r["nm_arquivo"]):
+        dataset, day, number = _stem(r["nm_arquivo"]), r["dt_carga"], r["id_remessa"]
+        if newest[dataset, day] != number:
+            continue  # a later delivery of the day replaces it
+        L.write_day(batch.rows_of(number, r["nm_arquivo"]), target.lake_root, target.lake_name(dataset), day)
+        tick()
+        if newest[dataset] == (day, number):
+            load_bronze_from_lake(target, dataset, day, number)
+            tick()
+
+
+def _newest(status: list[Row]) -> dict:
+    """The last loaded delivery of each dataset, and of each dataset and day."""
+    newest: dict = {}
+    for number, day, files in _in_order(status):
+        for r in files:
+            dataset = _stem(r["nm_arquivo"])
+            newest[dataset, day], newest[dataset] = number, (day, number)
+    return newest
 
 
 def daily_ingest(
@@ -137,37 +211,42 @@ def daily_ingest(
     source_label: str = B.SOURCE_LABEL,
     stop_after_writes: int | None = None,
     only: list[int] | None = None,
+    contracts: K.Contracts = K.CONTRACTS,
+    lake_names: dict[str, str] | None = None,
 ) -> DataFrame:
     """Ingest every pending delivery; return the report of all processed files.
 
     ``only`` restricts the run to some delivery ids (their folders alone are
     listed and read); deliveries already in the ledger are always skipped.
-    ``stop_after_writes`` stops the run after that many dataset writes.
+    With ``overwrite`` off a day that is already stored fails the run before it
+    writes anything, unless a stopped run of the same delivery left it.
+    ``stop_after_writes`` stops the run after that many table or snapshot writes.
     """
     load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
+    target = Target(spark, lake_root, database, load_ts, source_label, contracts, lake_names or {})
     ledger = read_ledger(spark, lake_root)
-    done = ledger.select("id_remessa").distinct()
-    batch = Deliveries(spark, landing_root, skip=done, only=only)
-    # Parsed lines are reused by the gate and by every dataset's write:
-    # a reliable checkpoint in the shared folder cuts the lineage once.
-    batch.parsed = batch.parsed.checkpoint()
-    violations = batch.violations().checkpoint()
+    batch = Deliveries(spark, landing_root, ledger.select("id_remessa").distinct(), only, contracts)
+    violations = stored(batch.violations(), "violations")
     status = batch.status(violations).collect()
-    if not status:
-        return ingest_report(spark, lake_root)
-
-    previous = [r for r in ledger.where(F.col("st_carga") == LOADED).collect()]
-    new_loaded = [r for r in status if r["st_carga"] == LOADED]
-    headers = {
-        (r["id_remessa"], r["nm_arquivo"]): list(r["cabecalho"])
-        for r in batch.headers.join(
-            spark.createDataFrame(
-                [(r["id_remessa"], r["nm_arquivo"]) for r in new_loaded], "id_remessa long, nm_arquivo string"
-            ),
-            ["id_remessa", "nm_arquivo"],
-        ).collect()
-    } if new_loaded else {}
+    if status:
+        _write_deliveries(target, batch, status, violations, ledger, overwrite, stop_after_writes)
+    discard(batch.lines, violations)
+    return ingest_report(spark, lake_root)
+
 
+def _write_deliveries(
+    target: Target,
+    batch: Deliveries,
+    status: list[Row],
+    violations: DataFrame,
+    ledger: DataFrame,
+    overwrite: bool,
+    stop_after_writes: int | None,
+) -> None:
+    deliveries = _in_order(status)
+    started = lambda number: f"{target.lake_root}/{STARTED}/{number}"
+    if not overwrite:
+        _refuse_stored_days(target, deliveries, started)
     writes = 0
 
     def tick() -> None:
@@ -176,87 +255,85 @@ def daily_ingest(
         if stop_after_writes is not None and writes >= stop_after_writes:
             raise IngestStopped(f"stopped after {writes} writes")
 
-    by_dataset: dict[str, list] = defaultdict(list)
-    for r in previous:
-        by_dataset[_stem(r["nm_arquivo"])].append((r, False))
-    for r in new_loaded:
-        by_dataset[_stem(r["nm_arquivo"])].append((r, True))
-
-    for dataset in sorted(by_dataset):
-        entries = by_dataset[dataset]
-        if not any(new for _, new in entries):
-            continue
-        day_winner: dict[dt.date, tuple] = {}
-        for r, new in entries:
-            cur = day_winner.get(r["dt_carga"])
-            if cur is None or r["id_remessa"] > cur[0]["id_remessa"]:
-                day_winner[r["dt_carga"]] = (r, new)
-        if not overwrite:
-            days = [r["dt_carga"] for r, new in entries if new]
-            twice = [day for day in days if days.count(day) > 1]
-            if twice:
-                raise FileExistsError(f"{dataset}: two deliveries for {min(twice).isoformat()}")
-        to_write = [(r, new) for r, new in day_winner.values() if new]
-        groups: dict[tuple, list] = defaultdict(list)
-        for r, _ in to_write:
-            key = () if dataset in K.CONTRACTS else tuple(headers.get((r["id_remessa"], r["nm_arquivo"]), []))
-            groups[key].append(r)
-        for header, rows in groups.items():
-            wanted = spark.createDataFrame(
-                [(r["id_remessa"], r["nm_arquivo"]) for r in rows], "id_remessa long, nm_arquivo string"
-            )
-            typed = _typed(batch.parsed.join(wanted, ["id_remessa", "nm_arquivo"]), dataset, list(header))
-            snap = typed.drop("nm_arquivo", "nr_linha").withColumnRenamed("id_remessa", L.LINEAGE)
-            snap = snap.select(*[c for c in snap.columns if c != L.LINEAGE], L.LINEAGE)
-            L.write_snapshots(snap, lake_root, dataset, [r["dt_carga"] for r in rows], overwrite)
-            for r in rows:
-                if r["qt_linhas"] == 0 and snap.where(F.col(L.LINEAGE) == r["id_remessa"]).isEmpty():
-                    L.write_empty_snapshot(snap, lake_root, dataset, r["dt_carga"])
-            tick()
-
-        last, last_new = max(entries, key=lambda e: (e[0]["dt_carga"], e[0]["id_remessa"]))
-        if last_new:
-            load_bronze_from_lake(
-                spark, lake_root, dataset, last["dt_carga"], database, load_ts, source_label, last["id_remessa"]
-            )
-            tick()
-
-    # With the ledger, after all writes: a stopped run is repeated and reports them then.
-    violations.withColumn("inserted_at", F.lit(load_ts).cast("timestamp_ntz")).write.mode("append").parquet(
-        f"{lake_root}/{VIOLATIONS}"
-    )
-    spark.createDataFrame(
-        [tuple(r) + (load_ts,) for r in status], _LEDGER_SCHEMA
-    ).coalesce(1).write.mode("append").parquet(f"{lake_root}/{LEDGER}")
-    return ingest_report(spark, lake_root)
-
-
-def load_bronze_from_lake(
+    # Earlier loads matter only where a delivery of an older or equal day arrives late.
+    last = ledger.where(F.col("st_carga") == LOADED).groupBy("nm_arquivo", "dt_carga").agg(F.max("id_remessa"))
+    before = [Row(nm_arquivo=r[0], dt_carga=r[1], id_remessa=r[2], st_carga=LOADED) for r in last.collect()]
+    newest = _newest([*before, *status])
+    refused = [r for r in status if r["st_carga"] != LOADED]
+    if refused:  # nothing of theirs is written, so they are done at once
+        target.note([(*r, None) for r in refused], violations)
+    for number, _, files in deliveries:
+        L.mark(target.spark, started(number))
+        _load(target, batch, files, newest, tick)
+        target.note([(*r, target.lake_name(_stem(r["nm_arquivo"]))) for r in files], violations.limit(0))
+
+
+def _refuse_stored_days(target: Target, deliveries: list[tuple], started: Callable[[int], str]) -> None:
+    """Fail if a delivery would replace a day that another one has stored or will store."""
+    taken: set = set()
+    for number, day, files in deliveries:
+        resumed = L.path_exists(target.spark, started(number))
+        for r in files:
+            name = target.lake_name(_stem(r["nm_arquivo"]))
+            if (name, day) in taken:
+                raise FileExistsError(f"{name}: two deliveries for {day.isoformat()}")
+            taken.add((name, day))
+            if not resumed and L.path_exists(target.spark, L.day_dir(target.lake_root, name, day)):
+                raise FileExistsError(f"{name}: snapshot already stored for {day.isoformat()}")
+
+
+def ingest_folder(
     spark: SparkSession,
-    lake_root: str,
-    dataset: str,
+    folder: str,
     day: dt.date,
+    lake_root: str,
+    contracts: K.Contracts = K.CONTRACTS,
+    lake_names: dict[str, str] | None = None,
     database: str = "bronze",
     load_ts: dt.datetime | None = None,
     source_label: str = B.SOURCE_LABEL,
-    delivery: int | None = None,
-) -> int:
+) -> DataFrame:
+    """Ingest a plain folder of CSV files as the load of ``day``.
+
+    The folder is one delivery, with the rules of ``daily_ingest``, but each call loads it
+    anew. ``lake_names`` maps datasets to the names they are stored under. Returns a row per
+    file: ``dt_carga, nm_arquivo, st_carga, flg_contrato, qt_linhas, nm_dataset_lago`` (null
+    unless it was loaded). A folder without CSV files gives none.
+    """
+    load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
+    target = Target(spark, lake_root, database, load_ts, source_label, contracts, lake_names or {})
+    batch = Deliveries(spark, folder, contracts=contracts, day=day)
+    violations = stored(batch.violations(), "violations")
+    status = batch.status(violations).collect()
+    loaded = [r for r in status if r["st_carga"] == LOADED]
+    if loaded:
+        _load(target, batch, loaded, _newest(loaded), lambda: None)
+    elif status:
+        stamped = violations.withColumn("inserted_at", F.lit(load_ts).cast("timestamp_ntz"))
+        stamped.write.mode("append").parquet(f"{lake_root}/{VIOLATIONS}")
+    discard(batch.lines, violations)
+    stored_as = lambda r: target.lake_name(_stem(r["nm_arquivo"])) if r["st_carga"] == LOADED else None
+    return spark.createDataFrame([(*r, stored_as(r)) for r in status], _STATUS_SCHEMA).drop("id_remessa")
+
+
+def load_bronze_from_lake(target: Target, dataset: str, day: dt.date, delivery: int | None = None) -> int:
     """Replace ``bronze_<dataset>`` with one day's snapshot, checked again first.
 
     The partition columns and the lineage column are not kept. Returns the
     number of rows loaded.
     """
-    snap = L.read_day(spark, lake_root, dataset, day)
+    spark = target.spark
+    snap = L.read_day(spark, target.lake_root, target.lake_name(dataset), day)
     if delivery is None:
         found = snap.agg(F.max(L.LINEAGE)).first()[0]
         delivery = int(found) if found is not None else None
     rows = snap.drop(L.LINEAGE)
-    if dataset in K.CONTRACTS:
-        problems = K.schema_violations(rows, dataset).collect()
+    if dataset in target.contracts:
+        problems = K.schema_violations(rows, dataset, target.contracts).collect()
         if problems:
             raise ValueError(f"{dataset} snapshot of {day}: contract violations {problems}")
     (name,) = spark.range(1).select(D.bronze_table(F.lit(dataset))).first()
-    table = B.load_table(rows, name, database, "replace", load_ts, source_label)
+    table = B.load_table(rows, name, target.database, "replace", target.load_ts, target.source_label)
     n = spark.table(table).count()
     B.set_origin(spark, table, day, delivery, n)
     return n
@@ -269,16 +346,21 @@ def reprocess_load_day(
     database: str = "bronze",
     load_ts: dt.datetime | None = None,
     source_label: str = B.SOURCE_LABEL,
+    contracts: K.Contracts = K.CONTRACTS,
+    lake_names: dict[str, str] | None = None,
 ) -> DataFrame:
     """Reload bronze from every dataset's snapshot of ``day``; other tables stay.
 
-    A day without snapshots changes nothing. Returns the bronze state:
+    A day without snapshots changes nothing. ``lake_names``: the names that the ingest
+    stored datasets under. Returns the bronze state:
     ``nm_tabela, dt_carga, qt_linhas``.
     """
     load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
-    for dataset in L.list_datasets(spark, lake_root):
-        if L.path_exists(spark, L.day_dir(lake_root, dataset, day)):
-            load_bronze_from_lake(spark, lake_root, dataset, day, database, load_ts, source_label)
+    target = Target(spark, lake_root, database, load_ts, source_label, contracts, lake_names or {})
+    datasets = {name: dataset for dataset, name in target.lake_names.items()}
+    for name in L.list_datasets(spark, lake_root):
+        if L.path_exists(spark, L.day_dir(lake_root, name, day)):
+            load_bronze_from_lake(target, datasets.get(name, name), day)
     return B.bronze_state(spark, database).select("nm_tabela", "dt_carga", "qt_linhas")
 
 
@@ -297,15 +379,16 @@ def lake_snapshots(spark: SparkSession, lake_root: str) -> DataFrame:
             ).withColumn("nm_dataset", F.lit(dataset))
         )
     loaded = read_ledger(spark, lake_root).where(F.col("st_carga") == LOADED)
-    winners = loaded.groupBy(K.dataset_of(F.col("nm_arquivo")).alias("nm_dataset"), "dt_carga").agg(
+    name = F.coalesce("nm_dataset_lago", K.dataset_of(F.col("nm_arquivo")))
+    winners = loaded.groupBy(name.alias("nm_dataset"), "dt_carga").agg(
         F.max("id_remessa").alias("id_remessa")
     )
     if not parts:
         return winners.select("nm_dataset", "dt_carga", "id_remessa", F.lit(0).cast("long").alias("qt_linhas")).limit(0)
-    stored = parts[0]
+    kept = parts[0]
     for p in parts[1:]:
-        stored = stored.unionByName(p)
-    return winners.join(stored, ["nm_dataset", "dt_carga"], "left").select(
+        kept = kept.unionByName(p)
+    return winners.join(kept, ["nm_dataset", "dt_carga"], "left").select(
         "nm_dataset",
         "dt_carga",
         F.coalesce(F.col("_id").cast("long"), F.col("id_remessa")).alias("id_remessa"),
@@ -347,11 +430,9 @@ def csv_to_parquet(spark: SparkSession, landing_root: str, out_root: str, datase
     only its folder. Files with any violation write nothing. Columns: ``id_remessa, nr_linha`` and the
     contract columns.
     """
-    batch = Deliveries(spark, landing_root)
+    batch = Deliveries(spark, landing_root, pattern=f"{dataset}.csv")
     bad = batch.violations().select("id_remessa", "nm_arquivo").distinct()
-    target = batch.parsed.where(F.col("nm_arquivo") == f"{dataset}.csv").join(
-        bad, ["id_remessa", "nm_arquivo"], "left_anti"
-    )
+    target = batch.parsed.join(bad, ["id_remessa", "nm_arquivo"], "left_anti")
     cols = [f.name for f in K.CONTRACTS[dataset]]
     typed = K.typed_rows(target, dataset).select("id_remessa", "nr_linha", *cols)
     typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_remessa").parquet(
@@ -375,3 +456,13 @@ def load_audit_summary(report: DataFrame, routing: DataFrame) -> DataFrame:
             "qt_linhas_carregadas"
         ),
     )
+
+
+def product_history(spark: SparkSession, lake_root: str, dataset: str = "produtos") -> DataFrame:
+    """Each product's prices over all stored days (see ``prices.product_price_history``)."""
+    days = L.snapshot_days(spark, lake_root, dataset)
+    if not days:
+        snapshots = spark.createDataFrame([], "dt_carga date, id_produto string, preco_atual double")
+    else:
+        snapshots = L.read_snapshots(spark, lake_root, dataset).select("dt_carga", "id_produto", "preco_atual")
+    return P.product_price_history(snapshots, days)

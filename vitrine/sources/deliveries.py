@@ -7,7 +7,8 @@ delivery id:
 
 Spark's partition discovery turns the folder names into the ``dt_carga`` and
 ``id_remessa`` columns, so listing and reading every delivery is one scan.
-Only files directly inside a delivery folder whose name ends in ``.csv``
+A plain folder of CSV files, whose path tells neither, is read the same way when its
+load day is given. Only files directly inside a delivery folder whose name ends in ``.csv``
 (case-sensitive) are read. As everywhere in Spark, names that begin with ``_`` or
 ``.`` are hidden: such files are not part of a delivery.
 
@@ -20,6 +21,8 @@ Spark's own string functions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +33,15 @@ NULL_TOKENS = [
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-_CSV_GLOB = "*.csv"
+CSV_FILES = "*.csv"
 _FILE_COLUMNS = "id_remessa long, dt_carga date, nm_arquivo string, path string"
 
 
+def _dated(df: DataFrame, day: dt.date | None) -> DataFrame:
+    """A plain folder's files as delivery 0 of its load day."""
+    return df if day is None else df.withColumns({"id_remessa": F.lit(0), "dt_carga": F.lit(day)})
+
+
 def _partition_columns(df: DataFrame) -> list[Column]:
     return [F.col("id_remessa").cast("long").alias("id_remessa"), F.col("dt_carga").cast("date").alias("dt_carga")]
 
@@ -48,13 +56,21 @@ def _has_deliveries(df: DataFrame) -> bool:
     return {"id_remessa", "dt_carga"} <= set(df.columns)
 
 
-def list_delivery_files(spark: SparkSession, root: str, only: list[int] | None = None) -> DataFrame:
+def list_delivery_files(
+    spark: SparkSession,
+    root: str,
+    only: list[int] | None = None,
+    day: dt.date | None = None,
+    pattern: str = CSV_FILES,
+) -> DataFrame:
     """One row per CSV file: ``id_remessa, dt_carga, nm_arquivo, path, qt_bytes``.
 
+    ``day``: the load day of a plain folder; ``pattern``: the names of the files wanted.
+
     File contents are not read: the binary-file source only lists the files
     when its ``content`` column is not selected.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", _CSV_GLOB).load(root)
+    files = _dated(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(root), day)
     if not _has_deliveries(files):
         return spark.createDataFrame([], f"{_FILE_COLUMNS}, qt_bytes long")
     files = _only(files, only)
@@ -66,13 +82,19 @@ def list_delivery_files(spark: SparkSession, root: str, only: list[int] | None =
     )
 
 
-def read_delivery_lines(spark: SparkSession, root: str, only: list[int] | None = None) -> DataFrame:
+def read_delivery_lines(
+    spark: SparkSession,
+    root: str,
+    only: list[int] | None = None,
+    day: dt.date | None = None,
+    pattern: str = CSV_FILES,
+) -> DataFrame:
     """Every line of every delivery file, numbered from 1 within its file.
 
     Columns: ``id_remessa, dt_carga, nm_arquivo, path, nr_linha, tx_linha``.
     Lines are split on ``\\n`` only, so a carriage return stays in the text.
     """
-    text = spark.read.option("lineSep", "\n").option("pathGlobFilter", _CSV_GLOB).text(root)
+    text = _dated(spark.read.option("lineSep", "\n").option("pathGlobFilter", pattern).text(root), day)
     if not _has_deliveries(text):
         return spark.createDataFrame([], f"{_FILE_COLUMNS}, nr_linha int, tx_linha string")
     raw = (
@@ -144,7 +166,17 @@ def header_names(line: Column) -> Column:
     return F.transform(split_fields(line), _unquote)
 
 
-def parse_delivery_files(lines: DataFrame) -> DataFrame:
+def line_fields(lines: DataFrame) -> DataFrame:
+    """Each line split into its fields: names (``cabecalho``) in line 1, values (``campos``) elsewhere."""
+    text, first = F.col("tx_linha"), F.col("nr_linha") == 1
+    return lines.select(
+        "id_remessa", "dt_carga", "nm_arquivo", "path", "nr_linha",
+        F.when(first, header_names(text)).alias("cabecalho"),
+        F.when(~first, field_values(text)).alias("campos"),
+    )
+
+
+def under_headers(fields: DataFrame) -> DataFrame:
     """Data lines with their file's header.
 
     Columns: ``id_remessa, dt_carga, nm_arquivo, nr_linha, cabecalho`` (the
@@ -152,16 +184,18 @@ def parse_delivery_files(lines: DataFrame) -> DataFrame:
     header table has one row per file; adaptive execution broadcasts it when
     small, and otherwise splits a file key that holds most of the lines.
     """
-    headers = lines.where(F.col("nr_linha") == 1).select(
-        "path", header_names(F.col("tx_linha")).alias("cabecalho")
-    )
-    data = lines.where(F.col("nr_linha") > 1).withColumn("campos", field_values(F.col("tx_linha")))
-    return data.join(headers, "path").select(
+    headers = fields.where(F.col("nr_linha") == 1).select("path", "cabecalho")
+    return fields.where(F.col("nr_linha") > 1).drop("cabecalho").join(headers, "path").select(
         "id_remessa", "dt_carga", "nm_arquivo", "path", "nr_linha", "cabecalho", "campos",
         F.size("campos").cast("int").alias("nr_campos"),
     )
 
 
+def parse_delivery_files(lines: DataFrame) -> DataFrame:
+    """The data lines of delivered files, parsed, with their file's header."""
+    return under_headers(line_fields(lines))
+
+
 def csv_fields(parsed: DataFrame) -> DataFrame:
     """One row per data line and field: the long form of ``parse_delivery_files``.
 

@@ -6,10 +6,9 @@ its load day:
     <lake>/<dataset>/ano=YYYY/mes=MM/dia=DD/
 
 A later delivery on the same day replaces that day's snapshot and leaves
-every other day untouched (dynamic partition overwrite); with overwrite off
-an existing day makes the write fail. Each snapshot row carries
-``_id_remessa``, the delivery it came from. A one-day read opens that day's
-folder alone, so it lists and scans no other day.
+every other day untouched; with overwrite off an existing day makes the write
+fail. Each snapshot row carries ``_id_remessa``, the delivery it came from. A
+one-day read opens that day's folder alone, so it lists and scans no other day.
 """
 
 from __future__ import annotations
@@ -50,40 +49,28 @@ def list_datasets(spark: SparkSession, lake_root: str) -> list[str]:
     )
 
 
-def write_snapshots(
-    rows: DataFrame, lake_root: str, dataset: str, days: list[dt.date], overwrite: bool = True
-) -> None:
-    """Store ``rows`` (with ``dt_carga`` and ``_id_remessa``) as day snapshots.
+def write_day(rows: DataFrame, lake_root: str, dataset: str, day: dt.date, overwrite: bool = True) -> None:
+    """Store ``rows`` as one day's snapshot, also if there are none; other days stay as they are.
 
-    ``days`` lists every day being written, including days whose snapshot is
-    empty: those get an empty snapshot directly in their folder, since a
-    partition overwrite without rows would leave the old day in place.
+    Every task writes its own rows, so one large file is written by many tasks at once.
     """
-    spark = rows.sparkSession
-    if not overwrite:
-        existing = [d for d in days if path_exists(spark, day_dir(lake_root, dataset, d))]
-        if existing:
-            raise FileExistsError(f"{dataset}: snapshot already stored for {existing[0].isoformat()}")
-    out = rows.select(
-        *[c for c in rows.columns if c != "dt_carga"],
-        F.date_format("dt_carga", "yyyy").alias("ano"),
-        F.date_format("dt_carga", "MM").alias("mes"),
-        F.date_format("dt_carga", "dd").alias("dia"),
-    )
-    # No repartition by day: each task writes its own rows into the day
-    # folders, so one large delivery file is written by many tasks at once.
-    (
-        out.write.mode("overwrite" if overwrite else "append")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(f"{lake_root}/{dataset}")
-    )
+    folder = day_dir(lake_root, dataset, day)
+    if not overwrite and path_exists(rows.sparkSession, folder):
+        raise FileExistsError(f"{dataset}: snapshot already stored for {day.isoformat()}")
+    rows.write.mode("overwrite").parquet(folder)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file as a note that something has begun."""
+    fs, p = _hadoop(spark, path)
+    fs.create(p, True).close()
 
 
-def write_empty_snapshot(rows: DataFrame, lake_root: str, dataset: str, day: dt.date) -> None:
-    """Replace one day's snapshot with an empty one (same columns)."""
-    empty = rows.drop("dt_carga").limit(0)
-    empty.coalesce(1).write.mode("overwrite").parquet(day_dir(lake_root, dataset, day))
+def snapshot_days(spark: SparkSession, lake_root: str, dataset: str) -> list[dt.date]:
+    """The days with a snapshot of ``dataset``, empty ones included, in order."""
+    fs, p = _hadoop(spark, f"{lake_root}/{dataset}/ano=*/mes=*/dia=*")
+    found = [s.getPath().toString().rsplit("/", 3)[1:] for s in fs.globStatus(p) or []]
+    return sorted(dt.date(*(int(part.split("=")[1]) for part in parts)) for parts in found)
 
 
 def read_snapshots(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
