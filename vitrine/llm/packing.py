@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.tokens import WordTokens, tokenizer_file
+from vitrine.llm.tokens import tokenizer_file, word_tokens
 from vitrine.session import stored
 
 #: A plan's row: documents of ``length`` with ranks from ``rank`` on go, ``each``
@@ -135,7 +135,7 @@ def _pieces(path: str, capacity: int, end: int):
     """Arrow batches (id, text) to the pieces of each document, numbered by length within the task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, task = WordTokens(path), TaskContext.get().partitionId()
+        tokens, task = word_tokens(path), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         tail = np.array([end], "<u4").tobytes()
         for batch in batches:
