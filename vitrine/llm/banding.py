@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import components
-from vitrine.session import stored
+from vitrine.session import discard, stored
 
 #: Buckets of up to this many members propose all their pairs.
 BUCKET = 32
@@ -28,22 +28,28 @@ def similar_groups(classes: DataFrame, similar: Callable[[DataFrame], DataFrame]
     bucket is split by a further band, until no bucket is left.
     """
     members = classes.select("key", F.posexplode("bands").alias("at", "band"))
-    pairs, large = _meet(members.withColumns({"root": F.col("key"), "outside": F.lit(True), "reach": F.lit(0)}))
-    roots = stored(components(similar(stored(pairs.distinct(), "pairs"))), "components")
+    met, large = _meet(members.withColumns({"root": F.col("key"), "outside": F.lit(True), "reach": F.lit(0)}))
+    links = stored(similar(met), "links", instead_of=met)
+    roots = components(links)
     while not large.isEmpty():
-        few, many = _unsettled(large, roots)
-        pairs, large = _meet(_split(many, classes))
-        more = stored(similar(stored(few.union(pairs).distinct(), "pairs")), "links")
-        if not more.isEmpty():
-            roots = stored(components(roots.toDF("a", "b").union(more)), "components")
+        few, many, used = _unsettled(large, roots)
+        pairs, rest = _meet(_split(many, classes))
+        both = stored(few.union(pairs).distinct(), "pairs", instead_of=pairs)
+        discard(large, links, *used)
+        large, links = rest, stored(similar(both), "links", instead_of=both)
+        if not links.isEmpty():
+            before = roots
+            roots = components(roots.toDF("a", "b").union(links))
+            discard(before)
+    discard(large, links)
     return roots
 
 
-def _unsettled(large: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _unsettled(large: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """What is left to compare in large buckets of several groups.
 
     Pairs of the members outside the main group with those of other groups, where they
-    are few, and the members of the buckets where they are many.
+    are few, the members of the buckets where they are many, and the stored tables behind both.
     """
     known = large.drop("root", "outside").join(roots.withColumnRenamed("node", "key"), "key", "left")
     members = stored(known.withColumn("root", F.coalesce("root", "key")), "bucket-groups")
@@ -55,7 +61,8 @@ def _unsettled(large: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame
     met = members.join(outside, "band").filter("root != own")
     few = met.select(F.least("x", "key").alias("a"), F.greatest("x", "key").alias("b"))
     many = members.join(main.filter(f"others > {BUCKET}"), "band")
-    return few, many.withColumn("outside", F.col("root") != F.col("main")).drop("main", "others")
+    many = many.withColumn("outside", F.col("root") != F.col("main")).drop("main", "others")
+    return few, many, [members, main, outside]
 
 
 def _split(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -73,18 +80,22 @@ def _meet(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs of members of different groups that share a bucket, and the members of large buckets.
 
     In a large one every member meets the centre: the member in most large buckets, which
-    is nearest to what they have in common. Main groups have had theirs before.
+    is nearest to what they have in common. Main groups have had theirs before. Both
+    results are stored tables.
     """
     buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("x"), F.max("root").alias("y"))
     buckets = stored(buckets.filter("x != y").select("band", "n"), "buckets")
     shared = stored(members.join(buckets, "band"), "bucket-members")
-    large = shared.filter(f"n > {BUCKET}").drop("n")
-    times = stored(large.groupBy("key").agg(F.count("*").alias("times")), "large-buckets")
+    large = stored(shared.filter(f"n > {BUCKET}").drop("n"), "large-buckets")
+    times = stored(large.groupBy("key").agg(F.count("*").alias("times")), "bucket-counts")
     order = F.struct("outside", "times", F.xxhash64("key"))
     centres = large.join(times, "key").groupBy("band").agg(F.max_by(F.struct("key", "root"), order).alias("centre"))
-    spokes = large.join(stored(centres, "centres"), "band").filter("root != centre.root")
+    centres = stored(centres, "centres", instead_of=times)
+    spokes = large.join(centres, "band").filter("root != centre.root")
     spokes = spokes.select(F.least("centre.key", "key").alias("a"), F.greatest("centre.key", "key").alias("b"))
-    return _all_pairs(shared.filter(f"n <= {BUCKET}")).union(spokes), large
+    pairs = stored(_all_pairs(shared.filter(f"n <= {BUCKET}")).union(spokes).distinct(), "pairs")
+    discard(buckets, shared, centres)
+    return pairs, large
 
 
 def _all_pairs(members: DataFrame) -> DataFrame:
