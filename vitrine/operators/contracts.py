@@ -9,15 +9,16 @@ every line has as many fields as the header, no required value is null and
 every typed value parses as its type. Files of datasets without a contract
 are only checked for ragged lines.
 
-All violations of all files come from one aggregation per file over the
-parsed lines (map-side partial aggregation, so a huge file costs one small
-partial result per task), plus a header comparison on one row per file.
+A good line adds nothing to the report. What is wrong with the others is
+counted per file, column and rule (map-side partial aggregation, so a huge
+file costs one small partial result per task); headers are compared on one
+row per file.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,65 +157,58 @@ def field_of(header: Column, values: Column, name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(values, F.greatest(pos, F.lit(1))))
 
 
+def _problems(contracts: Contracts) -> Column:
+    """What is wrong with a parsed line: an array of (nm_coluna, nm_regra), empty for a good one.
+
+    Only the columns of the line's own contract are looked at.
+    """
+    pair = lambda name, rule: F.struct(name.alias("nm_coluna"), rule.alias("nm_regra"))
+    ragged = F.array(pair(F.lit(None).cast("string"), F.lit("campos")))
+    types = {f.type for fields in contracts.values() for f in fields if f.type != "string"}
+
+    def rule(column: Column, value: Column) -> Column:
+        mistyped = F.lit(False)
+        for name in sorted(types):
+            mistyped |= (column["type"] == name) & ~conforms(value, name)
+        return F.when(value.isNull(), F.when(column["required"], "nulo")).when(mistyped, "tipo")
+
+    def judged(column: Column) -> Column:
+        at = F.array_position("cabecalho", column["name"]).cast("int")
+        return F.when(at > 0, pair(column["name"], rule(column, F.get("campos", at - 1))))
+
+    columns = F.try_element_at(_expected(contracts), dataset_of(F.col("nm_arquivo")))
+    found = F.filter(F.transform(columns, judged), lambda p: p["nm_regra"].isNotNull())
+    return F.when(F.col("nr_campos") != F.size("cabecalho"), ragged).otherwise(found)
+
+
+def _expected(contracts: Contracts) -> Column:
+    """The contracts as a map from dataset to its columns."""
+    data = {dataset: [asdict(f) for f in fields] for dataset, fields in contracts.items()}
+    return F.from_json(F.lit(json.dumps(data)), "map<string, array<struct<name: string, type: string, required: boolean>>>")
+
+
 def gate_report(parsed: DataFrame, headers: DataFrame, contracts: Contracts = CONTRACTS) -> DataFrame:
     """Every contract violation of every file.
 
-    ``parsed`` holds the data lines (``path, id_remessa, nm_arquivo,
-    cabecalho, campos, nr_campos``); ``headers`` one row per file (``path,
-    id_remessa, nm_arquivo, cabecalho``). Rules: ``campos`` (lines whose field
-    count differs from the header's; any file), ``coluna_ausente`` and
-    ``coluna_extra`` (per header name; ``qt_falhas`` 1), ``nulo`` (nulls in a
-    required column) and ``tipo`` (values that fail the column's type).
-    Ragged lines count only under ``campos``.
+    ``parsed`` holds the data lines (``id_remessa, nm_arquivo, cabecalho, campos,
+    nr_campos``); ``headers`` one row per file (``id_remessa, nm_arquivo,
+    cabecalho``). Rules: ``campos`` (lines whose field count differs from the
+    header's; any file), ``coluna_ausente`` and ``coluna_extra`` (per header
+    name; ``qt_falhas`` 1), ``nulo`` (nulls in a required column) and ``tipo``
+    (values that fail the column's type). Ragged lines count only under ``campos``.
     """
-    ds = dataset_of(F.col("nm_arquivo"))
-    even = F.col("nr_campos") == F.size("cabecalho")
-    aggs = [F.count_if(~even).alias("campos")]
-    measures: list[tuple[str, str, str]] = []
-    for dataset, fields in contracts.items():
-        for f in fields:
-            v = field_of(F.col("cabecalho"), F.col("campos"), f.name)
-            present = F.array_contains("cabecalho", f.name)
-            base = (ds == dataset) & even & present
-            if f.required:
-                alias = f"nulo|{dataset}|{f.name}"
-                aggs.append(F.count_if(base & v.isNull()).alias(alias))
-                measures.append((alias, "nulo", f.name))
-            if f.type != "string":
-                alias = f"tipo|{dataset}|{f.name}"
-                aggs.append(F.count_if(base & v.isNotNull() & ~conforms(v, f.type)).alias(alias))
-                measures.append((alias, "tipo", f.name))
-    per_file = parsed.groupBy("path", "id_remessa", "nm_arquivo").agg(*aggs)
-    stack = "'campos', CAST(NULL AS STRING), campos"
-    stack += "".join(f", '{rule}', '{col}', `{alias}`" for alias, rule, col in measures)
-    counts = per_file.selectExpr(
-        "id_remessa", "nm_arquivo", f"stack({len(measures) + 1}, {stack}) AS (nm_regra, nm_coluna, qt_falhas)"
-    ).where(F.col("qt_falhas") > 0)
-
-    cols = ["id_remessa", "nm_arquivo", "nm_coluna", "nm_regra", "qt_falhas"]
-    if not contracts:
-        return counts.select(*cols)
-    contract_cols = F.create_map(
-        *[x for d, fs in contracts.items() for x in (F.lit(d), F.array(*[F.lit(f.name) for f in fs]))]
-    )
-    expected = F.element_at(contract_cols, dataset_of(F.col("nm_arquivo")))
-    hdr = headers.where(dataset_of(F.col("nm_arquivo")).isin(list(contracts))).select(
-        "id_remessa", "nm_arquivo", "cabecalho", expected.alias("_esperado")
+    keys = ["id_remessa", "nm_arquivo", "nm_coluna", "nm_regra"]
+    counts = parsed.select("id_remessa", "nm_arquivo", F.inline(_problems(contracts))).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("qt_falhas")
     )
-    missing = hdr.select(
-        "id_remessa", "nm_arquivo", F.explode(F.array_except("_esperado", "cabecalho")).alias("nm_coluna")
-    ).withColumn("nm_regra", F.lit("coluna_ausente"))
-    extra = hdr.select(
-        "id_remessa", "nm_arquivo", F.explode(F.array_except("cabecalho", "_esperado")).alias("nm_coluna")
-    ).withColumn("nm_regra", F.lit("coluna_extra"))
-    drift = missing.unionByName(extra).withColumn("qt_falhas", F.lit(1).cast("long"))
-    return counts.select(*cols).unionByName(drift.select(*cols)).select(
-        F.col("id_remessa").cast("long"),
-        "nm_arquivo",
-        "nm_coluna",
-        "nm_regra",
-        F.col("qt_falhas").cast("long").alias("qt_falhas"),
+    columns = F.try_element_at(_expected(contracts), dataset_of(F.col("nm_arquivo")))
+    known = headers.select("id_remessa", "nm_arquivo", "cabecalho", F.transform(columns, lambda f: f["name"]).alias("_nomes"))
+    drift = lambda one, other, rule: known.select(
+        "id_remessa", "nm_arquivo", F.explode(F.array_except(one, other)).alias("nm_coluna"),
+        F.lit(rule).alias("nm_regra"), F.lit(1).cast("long").alias("qt_falhas"),
     )
+    missing, extra = drift("_nomes", "cabecalho", "coluna_ausente"), drift("cabecalho", "_nomes", "coluna_extra")
+    return counts.unionByName(missing).unionByName(extra).withColumn("id_remessa", F.col("id_remessa").cast("long"))
 
 
 def typed_rows(parsed: DataFrame, dataset: str, contracts: Contracts = CONTRACTS) -> DataFrame:
