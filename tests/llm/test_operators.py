@@ -132,6 +132,13 @@ def test_repeated_lines(docs, rows):
     assert sum(r.n_removed for r in cleaned) == len(lines) - len(set(groups))
 
 
+def test_members_that_share_all_bands_are_all_compared(spark):
+    """A hundred made-up members share every band, but each is similar to one other only."""
+    classes = spark.createDataFrame([(i, [7, 8, 9]) for i in range(100)], "key long, bands array<long>")
+    roots = banding.similar_groups(classes, lambda pairs: pairs.filter("a + b = 99"))
+    assert {(r.node, r.root) for r in roots.collect()} == {(i, min(i, 99 - i)) for i in range(100)}
+
+
 def test_contamination(spark, docs, rows):
     items = [(1, " ".join(rows[4][1].split()[2:16])), (2, "ONE two"), (3, None), (None, "another text"), (1, "...")]
     split = lambda t: re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))

@@ -25,9 +25,10 @@ def similar_groups(classes: DataFrame, similar: Callable[[DataFrame], DataFrame]
     A large bucket whose members then form one group is done. In the others, up to
     ``BUCKET`` members outside the main group are compared with every member, since the
     one they are similar to may be none of the centres. Where more are outside, the
-    bucket is split by a further band, until no bucket is left.
+    bucket is split by a further band, until no bucket is left. A member that has no
+    further band is compared with all members of other groups.
     """
-    members = classes.select("key", F.posexplode("bands").alias("at", "band"))
+    members = classes.select("key", F.size("bands").alias("size"), F.posexplode("bands").alias("at", "band"))
     met, large = _meet(members.withColumns({"root": F.col("key"), "outside": F.lit(True), "reach": F.lit(0)}))
     links = stored(similar(met), "links", instead_of=met)
     roots = components(links)
@@ -49,14 +50,14 @@ def _unsettled(large: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame
     """What is left to compare in large buckets of several groups.
 
     Pairs of the members outside the main group with those of other groups, where they
-    are few, the members of the buckets where they are many, and the stored tables behind both.
+    are few, pairs of members without a further band with all other groups, the members of the buckets where they are many, and the stored tables behind both.
     """
     known = large.drop("root", "outside").join(roots.withColumnRenamed("node", "key"), "key", "left")
     members = stored(known.withColumn("root", F.coalesce("root", "key")), "bucket-groups")
     sizes = members.groupBy("band", "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max_by("root", "n").alias("main"), (F.sum("n") - F.max("n")).alias("others"))
     main = stored(main.filter("others > 0"), "main-groups")
-    outside = members.join(main.filter(f"others <= {BUCKET}"), "band").filter("root != main")
+    outside = members.join(main, "band").filter(f"(others <= {BUCKET} AND root != main) OR reach + 1 >= size")
     outside = stored(outside.select("band", F.col("key").alias("x"), F.col("root").alias("own")), "outside-main-groups")
     met = members.join(outside, "band").filter("root != own")
     few = met.select(F.least("x", "key").alias("a"), F.greatest("x", "key").alias("b"))
@@ -67,13 +68,13 @@ def _unsettled(large: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame
 
 def _split(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members by their bucket and one of the ``NEXT`` bands after its last, once around at most."""
-    size = F.size("bands")
+    size = F.col("size")
     steps = F.sequence(F.lit(1), F.least(F.lit(NEXT), size - 1 - F.col("reach")))
     each = members.join(classes.select("key", "bands"), "key").filter(F.col("reach") + 1 < size)
     each = each.select("*", F.explode(steps).alias("step"))
     at = F.pmod(F.col("at") + F.col("step"), size)
     band = F.xxhash64("band", F.get("bands", at))
-    return each.select("key", at.alias("at"), band.alias("band"), "root", "outside", (F.col("reach") + F.col("step")).alias("reach"))
+    return each.select("key", "size", at.alias("at"), band.alias("band"), "root", "outside", (F.col("reach") + F.col("step")).alias("reach"))
 
 
 def _meet(members: DataFrame) -> tuple[DataFrame, DataFrame]:
