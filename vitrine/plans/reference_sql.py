@@ -440,7 +440,57 @@ judged AS (
 SELECT * EXCLUDE (reasons), nullif(reasons, '') AS tx_motivos FROM judged
 """
 
+DEMAND_ABOVE_MARKET_SQL = f"""
+WITH {SILVER_CTES},
+price AS (SELECT id_produto, min(vl_preco_atual) AS vl_preco_atual FROM sp GROUP BY 1),
+first_quote AS (SELECT id_produto, min(CAST(dt_coleta AS DATE)) AS first_day FROM sq GROUP BY 1),
+days AS (
+  SELECT id_produto, vl_preco_atual, CAST(d AS DATE) AS dia
+  FROM price JOIN first_quote USING (id_produto),
+       LATERAL (SELECT unnest(generate_series(CAST(first_day AS TIMESTAMP),
+                (SELECT CAST(CAST(max(dt_venda) AS DATE) AS TIMESTAMP) FROM sv), INTERVAL 1 DAY)) AS d)),
+quoted AS (
+  SELECT id_produto, nm_concorrente, CAST(dt_coleta AS DATE) AS since,
+         lead(CAST(dt_coleta AS DATE)) OVER (PARTITION BY id_produto, nm_concorrente ORDER BY dt_coleta) AS until,
+         vl_preco_concorrente
+  FROM (SELECT id_produto, nm_concorrente, dt_coleta, min(vl_preco_concorrente) AS vl_preco_concorrente
+        FROM sq GROUP BY ALL)),
+market AS (
+  SELECT d.id_produto, d.vl_preco_atual, d.dia, count(*) * d.vl_preco_atual > sum(q.vl_preco_concorrente) AS above
+  FROM days d JOIN quoted q ON q.id_produto = d.id_produto AND q.since <= d.dia AND (q.until IS NULL OR q.until > d.dia)
+  GROUP BY d.id_produto, d.vl_preco_atual, d.dia),
+sold AS (SELECT id_produto, CAST(dt_venda AS DATE) AS dia, sum(qt_itens) AS n FROM sv GROUP BY ALL),
+totals AS (
+  SELECT id_produto, vl_preco_atual,
+         CAST(count(*) FILTER (above) AS BIGINT) AS qt_dias_acima,
+         CAST(coalesce(sum(n) FILTER (above), 0) AS BIGINT) AS qt_itens_acima,
+         CAST(count(*) FILTER (NOT above) AS BIGINT) AS qt_dias_demais,
+         CAST(coalesce(sum(n) FILTER (NOT above), 0) AS BIGINT) AS qt_itens_demais
+  FROM market LEFT JOIN sold USING (id_produto, dia) GROUP BY ALL)
+SELECT *, (CAST(qt_itens_acima AS DOUBLE) / nullif(qt_dias_acima, 0))
+          / nullif(CAST(qt_itens_demais AS DOUBLE) / nullif(qt_dias_demais, 0), 0) AS vl_razao_demanda
+FROM totals
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {SILVER_CTES},
+items AS (
+  SELECT DISTINCT id_cliente, CAST(dt_venda AS DATE) AS dia, id_produto FROM sv
+  WHERE qt_itens > 0 AND id_cliente NOT IN (SELECT id_cliente FROM sc WHERE nm_cliente = 'CONSUMIDOR FINAL')),
+alone AS (SELECT id_produto, count(*) AS n FROM items GROUP BY 1),
+pairs AS (
+  SELECT a.id_produto AS id_produto_a, b.id_produto AS id_produto_b, count(*) AS qt_cestas
+  FROM items a JOIN items b ON a.id_cliente = b.id_cliente AND a.dia = b.dia AND a.id_produto < b.id_produto
+  GROUP BY ALL)
+SELECT id_produto_a, id_produto_b, qt_cestas, x.n AS qt_cestas_a, y.n AS qt_cestas_b,
+       CAST(qt_cestas AS DOUBLE) * (SELECT count(*) FROM (SELECT DISTINCT id_cliente, dia FROM items)) / (x.n * y.n)
+         AS vl_lift
+FROM pairs JOIN alone x ON x.id_produto = id_produto_a JOIN alone y ON y.id_produto = id_produto_b
+"""
+
 BY_QUERY = {
+    "demand_above_market": DEMAND_ABOVE_MARKET_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "market_price_at_sale": MARKET_PRICE_AT_SALE_SQL,
     "mistyped_quote_impact": MISTYPED_QUOTE_IMPACT_SQL,
     "trusted_sales_load": TRUSTED_SALES_SQL,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import analytics as A
 from vitrine.operators import approx as X
+from vitrine.operators import baskets as K
 from vitrine.operators import conform as C
 from vitrine.operators import marts as M
 from vitrine.operators import models as ML
@@ -137,6 +138,10 @@ def market_price_at_sale(spark: SparkSession, root: str) -> DataFrame:
     return P.market_price_at_sale(silver_sales(spark, root), silver_quotes(spark, root))
 
 
+def demand_above_market(spark: SparkSession, root: str) -> DataFrame:
+    return P.demand_above_market(silver_sales(spark, root), silver_products(spark, root), silver_quotes(spark, root))
+
+
 def mistyped_quote_impact(spark: SparkSession, root: str) -> DataFrame:
     return P.mistyped_quote_impact(price_comparison(spark, root))
 
@@ -160,6 +165,10 @@ def customer_first_purchase_cohorts(spark: SparkSession, root: str) -> DataFrame
     return A.customer_first_purchase_cohorts(silver_sales(spark, root))
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return K.products_bought_together(silver_sales(spark, root), silver_customers(spark, root))
+
+
 def duplicate_sale_ids(spark: SparkSession, root: str) -> DataFrame:
     return A.duplicate_sale_ids(T.sales(spark, root))
 
@@ -227,5 +236,10 @@ def daily_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     return ML.daily_revenue_forecast(channel_daily_revenue(spark, root))
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    sales, customers, products = silver_sales(spark, root), silver_customers(spark, root), silver_products(spark, root)
+    return K.product_recommendations(sales, customers, products)
+
+
 def returns_by_category_month(spark: SparkSession, root: str) -> DataFrame:
     return A.returns_by_category_month(silver_sales(spark, root), silver_products(spark, root))
