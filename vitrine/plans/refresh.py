@@ -20,6 +20,8 @@ refresh.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,34 +53,31 @@ def publish_silver(spark: SparkSession, layers: dict = LAYERS) -> list[str]:
     names = []
     for view, (dataset, definition) in C.SILVER_VIEWS.items():
         source = _q(layers["bronze"], f"bronze_{dataset}")
-        spark.sql(f"CREATE OR REPLACE VIEW {_q(layers['silver'], view)} AS {C.view_sql(definition, source)}")
+        B.save_view(spark, layers["silver"], view, C.view_sql(definition, source))
         names.append(view)
     return names
 
 
-def _save(df: DataFrame, db: str, name: str) -> None:
-    B.save_table(df, db, name, "replace")
+def build_marts(silver: dict[str, DataFrame], save: Callable[[DataFrame, str, str], DataFrame]) -> None:
+    """Build the eight marts in dependency order.
+
+    ``save`` takes a mart, its layer and its name, stores it and returns it as stored.
+    """
+    sales, products, customers = (silver[f"silver_{name}"] for name in ("vendas", "produtos", "clientes"))
+    save(M.channel_daily_revenue(sales), "gold", "gold_preco_por_canal")
+    save(M.product_revenue_ranking(sales, products), "gold", "gold_ranking_produtos")
+    save(M.category_revenue_share(sales, products), "gold", "gold_receita_por_categoria")
+    comparison = save(M.price_comparison(silver["silver_competidores"], products), "gold", "gold_competidores")
+    position = save(M.market_position(comparison), "gold_bi", "gold_bi_competidores")
+    save(M.product_dimension(products, position), "gold_bi", "gold_bi_produtos")
+    save(M.customer_dimension(customers, sales), "gold_bi", "gold_bi_clientes")
+    save(M.calendar_dimension(sales.select("dt_venda")), "gold_bi", "gold_bi_calendario")
 
 
 def publish_marts(spark: SparkSession, layers: dict = LAYERS) -> None:
     """Rebuild the eight mart tables from the published silver views."""
-    s, g, bi = layers["silver"], layers["gold"], layers["gold_bi"]
-    for db in (g, bi):
-        B.ensure_namespace(spark, db)
-
-    def t(db: str, name: str) -> DataFrame:
-        return spark.table(_q(db, name))
-
-    _save(M.channel_daily_revenue(t(s, "silver_vendas")), g, "gold_preco_por_canal")
-    _save(M.product_revenue_ranking(t(s, "silver_vendas"), t(s, "silver_produtos")), g, "gold_ranking_produtos")
-    _save(
-        M.category_revenue_share(t(s, "silver_vendas"), t(s, "silver_produtos")), g, "gold_receita_por_categoria"
-    )
-    _save(M.price_comparison(t(s, "silver_competidores"), t(s, "silver_produtos")), g, "gold_competidores")
-    _save(M.market_position(t(g, "gold_competidores")), bi, "gold_bi_competidores")
-    _save(M.product_dimension(t(s, "silver_produtos"), t(bi, "gold_bi_competidores")), bi, "gold_bi_produtos")
-    _save(M.customer_dimension(t(s, "silver_clientes"), t(s, "silver_vendas")), bi, "gold_bi_clientes")
-    _save(M.calendar_dimension(t(s, "silver_vendas").select("dt_venda")), bi, "gold_bi_calendario")
+    silver = {view: spark.table(_q(layers["silver"], view)) for view in C.SILVER_VIEWS}
+    build_marts(silver, lambda mart, layer, name: spark.table(B.save_table(mart, layers[layer], name)))
 
 
 GOLD_TABLES = ["gold_preco_por_canal", "gold_ranking_produtos", "gold_receita_por_categoria", "gold_competidores"]
@@ -129,7 +128,7 @@ def mart_refresh(spark: SparkSession, layers: dict = LAYERS, suite: Q.Suite | No
     counts = publish_layers(spark, layers)
     report = Q.run_suite(published_objects(spark, layers), suite or Q.declared_suite())
     B.ensure_namespace(spark, layers["checks"])
-    _save(report, layers["checks"], "check_suite")
+    B.save_table(report, layers["checks"], "check_suite")
     return counts
 
 

@@ -34,9 +34,25 @@ def ensure_namespace(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
 
 
+def save_view(spark: SparkSession, database: str, view: str, query: str) -> None:
+    """Define ``database.view`` by a query; those who read it meanwhile get the old or the new one.
+
+    ``CREATE OR REPLACE`` would drop the view first, and readers would find none.
+    """
+    name = f"`{database}`.`{view}`"
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "VIEW":
+            spark.sql(f"ALTER VIEW {name} AS {query}")
+            return
+        spark.sql(f"DROP TABLE {name}")  # its files stay: the table never owned them
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {query}")
+
+
 def _switch(spark: SparkSession, database: str, table: str, schema: StructType, folder: str) -> None:
     """Point ``database.table`` to the rows in ``folder``, creating the table if there is none."""
     name = f"`{database}`.`{table}`"
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
     if spark.catalog.tableExists(name):
         if [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in schema]:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")

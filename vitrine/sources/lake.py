@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +67,18 @@ def mark(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists, so that only one session gets it."""
+    fs, p = _hadoop(spark, path)
+    try:
+        fs.create(p, False).close()
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    return True
+
+
 def snapshot_days(spark: SparkSession, lake_root: str, dataset: str) -> list[dt.date]:
     """The days with a snapshot of ``dataset``, empty ones included, in order."""
     fs, p = _hadoop(spark, f"{lake_root}/{dataset}/ano=*/mes=*/dia=*")
