@@ -31,6 +31,9 @@ from vitrine.sources import bronze as B
 
 BATCH = "lote"
 
+#: What one micro-batch reads at most, so that catching up after a long stop goes in bounded steps.
+BATCH_BYTES = 64 << 30
+
 
 def _run(writer, checkpoint: str, available_now: bool = True, start: Callable | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -41,13 +44,12 @@ def _run(writer, checkpoint: str, available_now: bool = True, start: Callable |
     return query
 
 
-def file_stream(
-    spark: SparkSession, source_dir: str, dataset: str, max_files_per_trigger: int | None = 1
-) -> DataFrame:
-    """Arriving Parquet files of a contracted dataset, read with its contract schema."""
-    reader = spark.readStream.schema(K.contract_schema(dataset))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+def file_stream(spark: SparkSession, source_dir: str, dataset: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Arriving Parquet files of a contracted dataset, read with its contract schema.
+
+    A micro-batch takes as many waiting files as ``batch_bytes`` hold, and one at least.
+    """
+    reader = spark.readStream.schema(K.contract_schema(dataset)).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(source_dir)
 
 
@@ -76,13 +78,14 @@ def sales_to_bronze(
     checkpoint: str,
     source_label: str = B.SOURCE_LABEL,
     available_now: bool = True,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Append arriving sales rows to the bronze sales folder with audit columns.
 
     ``inserted_at`` is the micro-batch's timestamp, which Spark records in
     its offset log, so a replayed batch writes the same value.
     """
-    rows = file_stream(spark, source_dir, "vendas").withColumns(
+    rows = file_stream(spark, source_dir, "vendas", batch_bytes).withColumns(
         {"sistem_source": F.lit(source_label), "inserted_at": F.current_timestamp().cast("timestamp_ntz")}
     )
     return _run(rows.writeStream.format("parquet").outputMode("append"), checkpoint, available_now,
@@ -90,14 +93,19 @@ def sales_to_bronze(
 
 
 def sales_dedup(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Emit each ``id_venda`` once, however late a re-sent copy arrives.
 
     The seen ids are streaming state in the checkpoint (use the RocksDB state
     store for large id sets).
     """
-    rows = file_stream(spark, source_dir, "vendas").dropDuplicates(["id_venda"])
+    rows = file_stream(spark, source_dir, "vendas", batch_bytes).dropDuplicates(["id_venda"])
     return _run(rows.writeStream.format("parquet").outputMode("append"), checkpoint, available_now,
                 lambda w: w.start(out_dir))
 
@@ -111,10 +119,15 @@ def _aggregate(agg: DataFrame, out_dir: str, checkpoint: str, available_now: boo
 
 
 def channel_daily_revenue(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Channel daily revenue kept current; late rows update their day."""
-    sales = C.conform_sales(file_stream(spark, source_dir, "vendas"))
+    sales = C.conform_sales(file_stream(spark, source_dir, "vendas", batch_bytes))
     agg = sales.groupBy("cd_canal", F.to_date("dt_venda").alias("dt_venda")).agg(
         F.count(F.lit(1)).alias("qt_vendas"),
         F.sum("qt_itens").alias("qt_itens"),
@@ -132,10 +145,15 @@ def read_channel_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def customer_totals(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Running lifetime totals per customer id, known or not."""
-    sales = C.conform_sales(file_stream(spark, source_dir, "vendas"))
+    sales = C.conform_sales(file_stream(spark, source_dir, "vendas", batch_bytes))
     agg = sales.groupBy("id_cliente").agg(
         F.count(F.lit(1)).alias("qt_vendas"),
         F.sum("vl_receita").cast(REVENUE).alias("vl_receita"),
@@ -152,14 +170,19 @@ def read_customer_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def latest_quote(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Latest quote per product and competitor; among quotes at that time, the lowest price.
 
     The order (time, then lowest price) is a ``max`` over the struct
     ``(dt_coleta, -price)``, so a late, older quote never wins.
     """
-    quotes = C.conform_quotes(file_stream(spark, source_dir, "preco_competidores"))
+    quotes = C.conform_quotes(file_stream(spark, source_dir, "preco_competidores", batch_bytes))
     agg = quotes.groupBy("id_produto", "nm_concorrente").agg(
         F.max(F.struct(F.col("dt_coleta").alias("t"), (-F.col("vl_preco_concorrente")).alias("p"))).alias("_best"),
         F.count(F.lit(1)).alias("qt_cotacoes"),
@@ -185,6 +208,7 @@ def hourly_revenue(
     checkpoint: str,
     lateness: str = "1 day",
     available_now: bool = True,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Hourly revenue per channel; a sale older than the watermark (latest sale time
     seen minus ``lateness``) when it arrives is dropped, and hours behind the
@@ -193,7 +217,7 @@ def hourly_revenue(
     Event-time watermarks need a zoned timestamp: the sale time is read in
     the session time zone (UTC), which keeps its wall-clock hour.
     """
-    sales = C.conform_sales(file_stream(spark, source_dir, "vendas"))
+    sales = C.conform_sales(file_stream(spark, source_dir, "vendas", batch_bytes))
     timed = sales.withColumn("_t", F.col("dt_venda").cast("timestamp")).withWatermark("_t", lateness)
     agg = timed.groupBy("cd_canal", F.window("_t", "1 hour").alias("_w")).agg(
         F.count(F.lit(1)).alias("qt_vendas"),
