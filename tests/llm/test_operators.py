@@ -249,3 +249,17 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert minhash.near_duplicates(none).count() == packing.pack(none).count() == 0
     assert suffix_dedup.remove_repeats(none).count() == line_dedup.remove_repeated_lines(none).count() == 0
+
+
+def test_members_of_a_bucket_are_compared_only_if_their_sketches_are_alike(spark):
+    rows = [(key, [1], key % 2) for key in range(20)] + [(key, [2], key % 5) for key in range(20, 120)]
+    classes = spark.createDataFrame(rows, "key long, bands array<long>, sketch long")
+    compared = []
+
+    def similar(pairs):
+        compared.extend(tuple(pair) for pair in pairs.collect())
+        return pairs
+
+    roots = {r.node: r.root for r in banding.similar_groups(classes, similar, lambda x, y: x == y).collect()}
+    assert all(a % 2 == b % 2 if a < 20 else a % 5 == b % 5 for a, b in compared)
+    assert roots == {key: key % 2 if key < 20 else 20 + key % 5 for key in range(120)}
