@@ -263,3 +263,12 @@ def test_members_of_a_bucket_are_compared_only_if_their_sketches_are_alike(spark
     roots = {r.node: r.root for r in banding.similar_groups(classes, similar, lambda x, y: x == y).collect()}
     assert all(a % 2 == b % 2 if a < 20 else a % 5 == b % 5 for a, b in compared)
     assert roots == {key: key % 2 if key < 20 else 20 + key % 5 for key in range(120)}
+
+
+def test_shingle_sets_of_lines():
+    lines = ["abcdefghabcdefgh", "", "\u00e9t\u00e9", "x" * 50, "one line of several words"]
+    text = [line.encode() for line in lines]
+    data = np.frombuffer(b"".join(text), np.uint8)
+    hashes, counts = line_dedup.shingle_sets(data, np.cumsum([0, *map(len, text)]))
+    assert counts.tolist() == [len({x[i : i + 8] for i in range(max(1, len(x) - 7))}) for x in lines]
+    assert all((np.diff(own) > 0).all() for own in np.split(hashes, np.cumsum(counts)[:-1]))
