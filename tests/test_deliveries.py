@@ -205,3 +205,22 @@ def test_bronze_modes(spark):
     B.load_table(df.withColumn("w", F.lit(1)), "bronze_modes", "bronze", "replace", TS)
     t = spark.table("bronze.bronze_modes")
     assert t.count() == 1 and t.columns == ["k", "v", "w", "sistem_source", "inserted_at"]
+
+
+def test_more_deliveries_take_no_more_jobs(spark, landing):
+    jobs = []
+    for count in (2, 8):
+        root, context = f"{landing}/{count}", spark.sparkContext
+        for i in range(1, count + 1):
+            write_delivery(root, f"2025-01-0{i}", i, {"vendas.csv": VENDAS_OK, "livre.csv": ["x", str(i)]})
+        context.setJobGroup(f"ingest-{count}-{landing}", "deliveries loaded together")
+        try:
+            assert len(ingest(spark, root, f"{root}-lake")) == 2 * count
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"ingest-{count}-{landing}")))
+        days = L.snapshot_days(spark, f"{root}-lake", "livre")
+        assert [r.x for day in days for r in L.read_day(spark, f"{root}-lake", "livre", day).collect()] == [
+            str(i) for i in range(1, count + 1)
+        ]
+    assert 0 < jobs[1] <= jobs[0] + 2

@@ -14,7 +14,9 @@ Contracts are data, found by dataset name, and each dataset can have a lake
 name of its own. A plain folder of files is ingested by ``ingest_folder``.
 
 Each delivered line is read twice, to number and to parse it, and all further
-work uses the parsed rows. Deliveries are then written one by one. Each leaves a
+work uses the parsed rows. The files of all deliveries are then written at once, with
+one job for each dataset, to a folder of the lake (``<lake>/_novas``), and the deliveries
+take effect one by one as their files are moved to their days. Each leaves a
 note when it begins (``<lake>/_iniciadas``) and an entry in the ledger
 (``<lake>/_remessas``) when all its writes are done. So a stopped run goes on
 with the delivery that it was writing, and a run with nothing new changes
@@ -25,7 +27,10 @@ bronze tables that a later one fills, are written once.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -41,6 +46,9 @@ from vitrine.sources import lake as L
 
 LEDGER = "_remessas"
 STARTED = "_iniciadas"
+STAGED = "_novas"
+#: The column that deals staged rows to one folder for each delivery.
+_FOLDER = "_pasta"
 VIOLATIONS = "_violacoes"
 LOADED, REJECTED, BLOCKED = "carregado", "rejeitado", "bloqueado"
 
@@ -125,18 +133,45 @@ class Deliveries:
             F.greatest(F.col("qt_linhas") - 1, F.lit(0)).cast("long").alias("qt_linhas"),
         )
 
-    def rows_of(self, delivery: int, file_name: str) -> DataFrame:
-        """One file's rows as they are stored: typed by its contract, or as text without one."""
-        own = (F.col("id_remessa") == delivery) & (F.col("nm_arquivo") == file_name)
+    def rows_of(self, deliveries: list[int], file_name: str, header: list[str]) -> DataFrame:
+        """The rows of a file of some deliveries as they are stored: typed by its contract, or as text under ``header``."""
+        own = self.parsed.where(F.col("id_remessa").isin(deliveries) & (F.col("nm_arquivo") == file_name))
         dataset = _stem(file_name)
-        if dataset in self.contracts:
-            typed = K.typed_rows(self.parsed.where(own), dataset, self.contracts)
-        else:
-            header = self.headers.where(own).first()
-            typed = K.text_rows(self.parsed.where(own), list(header["cabecalho"]) if header else [])
+        typed = K.typed_rows(own, dataset, self.contracts) if dataset in self.contracts else K.text_rows(own, header)
         columns = [c for c in typed.columns if c not in ("id_remessa", "dt_carga", "nm_arquivo", "nr_linha")]
         return typed.select(*columns, F.col("id_remessa").alias(L.LINEAGE))
 
+    def headers_of(self, files: list[Row]) -> dict[tuple[int, str], tuple[str, ...]]:
+        """The columns of those ``files`` that have no contract, by delivery and name."""
+        free = {r["nm_arquivo"] for r in files if _stem(r["nm_arquivo"]) not in self.contracts}
+        found = self.headers.where(F.col("nm_arquivo").isin(list(free))).collect() if free else []
+        return {(r["id_remessa"], r["nm_arquivo"]): tuple(r["cabecalho"]) for r in found}
+
+    def stage(self, files: list[Row], root: str) -> dict[tuple[int, str], str]:
+        """Write the rows of ``files`` under ``root``: one job for all files of a dataset with equal columns.
+
+        Returns each file's folder by delivery and name.
+        """
+        headers, alike = self.headers_of(files), defaultdict(list)
+        for r in files:
+            alike[r["nm_arquivo"], headers.get((r["id_remessa"], r["nm_arquivo"]), ())].append(r)
+        folders = {}
+        for i, ((name, header), own) in enumerate(alike.items()):
+            filled = [r["id_remessa"] for r in own if r["qt_linhas"]]
+            if filled:
+                rows = self.rows_of(filled, name, header).withColumn(_FOLDER, F.col(L.LINEAGE))
+                _write_folders(rows, f"{root}/{i}")
+            for r in own:
+                folders[r["id_remessa"], name] = f"{root}/{i}/{_FOLDER}={r['id_remessa']}"
+                if not r["qt_linhas"]:  # no rows make no folder, but an empty day is stored too
+                    self.rows_of([r["id_remessa"]], name, header).write.parquet(folders[r["id_remessa"], name])
+        return folders
+
+
+def _write_folders(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` with a folder for each delivery; a large one is split over tasks."""
+    rows.hint("rebalance", F.col(_FOLDER)).write.mode("append").partitionBy(_FOLDER).parquet(path)
+
 
 def _stem(file_name: str) -> str:
     return file_name[: -len(".csv")] if file_name.endswith(".csv") else file_name
@@ -162,13 +197,26 @@ class Target:
     def lake_name(self, dataset: str) -> str:
         return self.lake_names.get(dataset, dataset)
 
-    def note(self, status: list[tuple], violations: DataFrame) -> None:
-        """Report violations, then enter the files in the ledger."""
+    def refuse(self, status: list[tuple], violations: DataFrame) -> None:
+        """Report violations, then enter the refused files in the ledger."""
         stamped = violations.withColumn("inserted_at", F.lit(self.load_ts).cast("timestamp_ntz"))
         if not stamped.isEmpty():
             stamped.write.mode("append").parquet(f"{self.lake_root}/{VIOLATIONS}")
-        entries = self.spark.createDataFrame([(*row, self.load_ts) for row in status], _LEDGER_SCHEMA)
-        entries.coalesce(1).write.mode("append").parquet(f"{self.lake_root}/{LEDGER}")
+        self._entries([(*row, None) for row in status]).coalesce(1).write.mode("append").parquet(
+            f"{self.lake_root}/{LEDGER}"
+        )
+
+    def _entries(self, status: list[tuple]) -> DataFrame:
+        return self.spark.createDataFrame([(*row, self.load_ts) for row in status], _LEDGER_SCHEMA)
+
+    def stage_entries(self, files: list[Row], root: str) -> None:
+        """Write the ledger's entries for loaded files, to be entered delivery by delivery."""
+        entries = self._entries([(*r, self.lake_name(_stem(r["nm_arquivo"]))) for r in files])
+        _write_folders(entries.withColumn(_FOLDER, F.col("id_remessa")), root)
+
+    def enter(self, delivery: int, root: str) -> None:
+        """Move a delivery's staged entries to the ledger."""
+        L.move_files(self.spark, f"{root}/{_FOLDER}={delivery}", f"{self.lake_root}/{LEDGER}", f"remessa-{delivery}")
 
 
 def _in_order(status: list[Row]) -> list[tuple[int, dt.date, list[Row]]]:
@@ -178,13 +226,16 @@ def _in_order(status: list[Row]) -> list[tuple[int, dt.date, list[Row]]]:
     return [(number, day, [r for r in loaded if r["id_remessa"] == number]) for day, number in keys]
 
 
-def _load(target: Target, batch: Deliveries, files: list[Row], newest: dict, tick: Callable[[], None]) -> None:
-    """Write one delivery's files: each a snapshot, and bronze from those that are the newest of their dataset."""
-    for r in sorted(files, key=lambda r: r["nm_arquivo"]):
+def _lasting(files: list[Row], newest: dict) -> list[Row]:
+    """The files that no later delivery of the same day replaces."""
+    return [r for r in files if newest[_stem(r["nm_arquivo"]), r["dt_carga"]] == r["id_remessa"]]
+
+
+def _load(target: Target, staged: dict, files: list[Row], newest: dict, tick: Callable[[], None]) -> None:
+    """Store one delivery's staged files: each a snapshot, and bronze from those that are the newest of their dataset."""
+    for r in sorted(_lasting(files, newest), key=lambda r: r["nm_arquivo"]):
         dataset, day, number = _stem(r["nm_arquivo"]), r["dt_carga"], r["id_remessa"]
-        if newest[dataset, day] != number:
-            continue  # a later delivery of the day replaces it
-        L.write_day(batch.rows_of(number, r["nm_arquivo"]), target.lake_root, target.lake_name(dataset), day)
+        L.move_day(target.spark, staged[number, r["nm_arquivo"]], target.lake_root, target.lake_name(dataset), day)
         tick()
         if newest[dataset] == (day, number):
             load_bronze_from_lake(target, dataset, day, number)
@@ -261,11 +312,27 @@ def _write_deliveries(
     newest = _newest([*before, *status])
     refused = [r for r in status if r["st_carga"] != LOADED]
     if refused:  # nothing of theirs is written, so they are done at once
-        target.note([(*r, None) for r in refused], violations)
-    for number, _, files in deliveries:
-        L.mark(target.spark, started(number))
-        _load(target, batch, files, newest, tick)
-        target.note([(*r, target.lake_name(_stem(r["nm_arquivo"]))) for r in files], violations.limit(0))
+        target.refuse(refused, violations)
+    loaded = [r for _, _, files in deliveries for r in files]
+    if not loaded:
+        return
+    with _staging(target) as root:
+        staged = batch.stage(_lasting(loaded, newest), f"{root}/arquivos")
+        target.stage_entries(loaded, f"{root}/remessas")
+        for number, _, files in deliveries:
+            L.mark(target.spark, started(number))
+            _load(target, staged, files, newest, tick)
+            target.enter(number, f"{root}/remessas")
+
+
+@contextmanager
+def _staging(target: Target) -> Iterator[str]:
+    """A new folder in the lake for files on their way, removed in the end."""
+    root = f"{target.lake_root}/{STAGED}/{uuid.uuid4().hex}"
+    try:
+        yield root
+    finally:
+        L.remove_own(target.spark, root)
 
 
 def _refuse_stored_days(target: Target, deliveries: list[tuple], started: Callable[[int], str]) -> None:
@@ -307,7 +374,8 @@ def ingest_folder(
     status = batch.status(violations).collect()
     loaded = [r for r in status if r["st_carga"] == LOADED]
     if loaded:
-        _load(target, batch, loaded, _newest(loaded), lambda: None)
+        with _staging(target) as root:
+            _load(target, batch.stage(loaded, root), loaded, _newest(loaded), lambda: None)
     elif status:
         stamped = violations.withColumn("inserted_at", F.lit(load_ts).cast("timestamp_ntz"))
         stamped.write.mode("append").parquet(f"{lake_root}/{VIOLATIONS}")

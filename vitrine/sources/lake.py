@@ -14,6 +14,7 @@ one-day read opens that day's folder alone, so it lists and scans no other day.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,36 @@ def write_day(rows: DataFrame, lake_root: str, dataset: str, day: dt.date, overw
     rows.write.mode("overwrite").parquet(folder)
 
 
+def move_day(spark: SparkSession, folder: str, lake_root: str, dataset: str, day: dt.date) -> None:
+    """Make the rows that lie in ``folder`` one day's snapshot.
+
+    The folder becomes the day's own. Where the day is stored already, its rows are written over it.
+    """
+    target = day_dir(lake_root, dataset, day)
+    fs, p = _hadoop(spark, target)
+    if fs.exists(p):
+        write_day(spark.read.parquet(folder), lake_root, dataset, day)
+        return
+    fs.mkdirs(p.getParent())
+    if not fs.rename(_hadoop(spark, folder)[1], p):
+        raise OSError(f"{folder} could not be moved to {target}")
+
+
+def move_files(spark: SparkSession, folder: str, target: str, name: str) -> None:
+    """Move the Parquet files in ``folder`` to the folder ``target``, under new names that begin with ``name``."""
+    fs, p = _hadoop(spark, target)
+    fs.mkdirs(p)
+    for status in fs.listStatus(_hadoop(spark, folder)[1]):
+        if not fs.rename(status.getPath(), _hadoop(spark, f"{target}/{name}-{uuid.uuid4().hex}.parquet")[1]):
+            raise OSError(f"{status.getPath()} could not be moved to {target}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that the caller has made in the same run."""
+    fs, p = _hadoop(spark, folder)
+    fs.delete(p, True)
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Leave an empty file as a note that something has begun."""
     fs, p = _hadoop(spark, path)
