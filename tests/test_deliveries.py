@@ -224,3 +224,14 @@ def test_more_deliveries_take_no_more_jobs(spark, landing):
             str(i) for i in range(1, count + 1)
         ]
     assert 0 < jobs[1] <= jobs[0] + 2
+
+
+def test_files_of_many_deliveries_are_written_by_many_tasks(spark, landing, lake):
+    for i in range(1, 13):
+        write_delivery(landing, f"2025-01-{i:02d}", i, {"vendas.csv": VENDAS_OK})
+    write_delivery(landing, "2025-01-20", 20, {"vendas.csv": [VENDAS_HEADER], "notas.csv": ["nr_linha,texto", "7,a"]})
+    I.daily_ingest(spark, landing, lake, load_ts=TS)
+    stored = {r.dt_carga: r.qt_linhas for r in I.lake_snapshots(spark, lake).where("nm_dataset = 'vendas'").collect()}
+    assert stored == {**{dt.date(2025, 1, i): 2 for i in range(1, 13)}, dt.date(2025, 1, 20): 0}
+    files = spark.read.parquet(f"{lake}/vendas").select(F.col("_metadata.file_name")).distinct().collect()
+    assert len({r[0].split("-")[1] for r in files}) > 1  # the number of the task that wrote it

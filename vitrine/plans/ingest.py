@@ -39,7 +39,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StructField, Stru
 
 from vitrine.operators import contracts as K
 from vitrine.operators import prices as P
-from vitrine.session import discard, stored
+from vitrine.session import COMMIT_BY_TASK, discard, stored
 from vitrine.sources import bronze as B
 from vitrine.sources import deliveries as D
 from vitrine.sources import lake as L
@@ -49,6 +49,9 @@ STARTED = "_iniciadas"
 STAGED = "_novas"
 #: The column that deals staged rows to one folder for each delivery.
 _FOLDER = "_pasta"
+_PART = "_trecho"
+#: A file of more lines gets more than one task to write it.
+TASK_LINES = 1_000_000
 VIOLATIONS = "_violacoes"
 LOADED, REJECTED, BLOCKED = "carregado", "rejeitado", "bloqueado"
 
@@ -158,19 +161,24 @@ class Deliveries:
         folders = {}
         for i, ((name, header), own) in enumerate(alike.items()):
             filled = [r["id_remessa"] for r in own if r["qt_linhas"]]
+            rows = self.rows_of(filled, name, header)
             if filled:
-                rows = self.rows_of(filled, name, header).withColumn(_FOLDER, F.col(L.LINEAGE))
-                _write_folders(rows, f"{root}/{i}")
+                # Many small files need many tasks, and a large one is dealt by the parts that it was read in.
+                tasks = sum(r["qt_linhas"] // TASK_LINES + 1 for r in own)
+                most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+                placed = rows.withColumns({_FOLDER: F.col(L.LINEAGE), _PART: F.spark_partition_id()})
+                _write_folders(placed.repartition(min(tasks, most), _FOLDER, _PART).drop(_PART), f"{root}/{i}")
+            empty = rows.sparkSession.createDataFrame([], rows.schema)
             for r in own:
                 folders[r["id_remessa"], name] = f"{root}/{i}/{_FOLDER}={r['id_remessa']}"
                 if not r["qt_linhas"]:  # no rows make no folder, but an empty day is stored too
-                    self.rows_of([r["id_remessa"]], name, header).write.parquet(folders[r["id_remessa"], name])
+                    empty.write.parquet(folders[r["id_remessa"], name])
         return folders
 
 
 def _write_folders(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` with a folder for each delivery; a large one is split over tasks."""
-    rows.hint("rebalance", F.col(_FOLDER)).write.mode("append").partitionBy(_FOLDER).parquet(path)
+    """Write ``rows`` with a folder for each delivery, by the tasks that hold them."""
+    rows.write.mode("append").option(*COMMIT_BY_TASK).partitionBy(_FOLDER).parquet(path)
 
 
 def _stem(file_name: str) -> str:
@@ -221,9 +229,11 @@ class Target:
 
 def _in_order(status: list[Row]) -> list[tuple[int, dt.date, list[Row]]]:
     """The loaded files by delivery, in the order in which deliveries take effect."""
-    loaded = [r for r in status if r["st_carga"] == LOADED]
-    keys = sorted({(r["dt_carga"], r["id_remessa"]) for r in loaded})
-    return [(number, day, [r for r in loaded if r["id_remessa"] == number]) for day, number in keys]
+    files = defaultdict(list)
+    for r in status:
+        if r["st_carga"] == LOADED:
+            files[r["dt_carga"], r["id_remessa"]].append(r)
+    return [(number, day, files[day, number]) for day, number in sorted(files)]
 
 
 def _lasting(files: list[Row], newest: dict) -> list[Row]:

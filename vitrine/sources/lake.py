@@ -29,8 +29,8 @@ def day_dir(lake_root: str, dataset: str, day: dt.date) -> str:
 
 
 def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    # Named as a whole, the class is found in one call to the JVM instead of one for each package.
+    p = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
