@@ -235,3 +235,13 @@ def test_files_of_many_deliveries_are_written_by_many_tasks(spark, landing, lake
     assert stored == {**{dt.date(2025, 1, i): 2 for i in range(1, 13)}, dt.date(2025, 1, 20): 0}
     files = spark.read.parquet(f"{lake}/vendas").select(F.col("_metadata.file_name")).distinct().collect()
     assert len({r[0].split("-")[1] for r in files}) > 1  # the number of the task that wrote it
+
+
+def test_a_started_delivery_is_noted_by_one_folder(spark, lake):
+    for number in (1, 1):  # a resumed delivery is noted again
+        L.mark(spark, f"{lake}/_iniciadas/{number}")
+    assert os.path.isdir(f"{lake}/_iniciadas/1")
+    with open(f"{lake}/_iniciadas/2", "w"):  # a note that was left as a file
+        pass
+    L.mark(spark, f"{lake}/_iniciadas/2")
+    assert L.path_exists(spark, f"{lake}/_iniciadas/2")

@@ -93,9 +93,10 @@ def remove_own(spark: SparkSession, folder: str) -> None:
 
 
 def mark(spark: SparkSession, path: str) -> None:
-    """Leave an empty file as a note that something has begun."""
+    """Leave an empty folder as a note that something has begun; on a local disk it costs half as much as a file."""
     fs, p = _hadoop(spark, path)
-    fs.create(p, True).close()
+    if not fs.exists(p):
+        fs.mkdirs(p)
 
 
 def claim(spark: SparkSession, path: str) -> bool:
