@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -245,3 +246,21 @@ def test_a_started_delivery_is_noted_by_one_folder(spark, lake):
         pass
     L.mark(spark, f"{lake}/_iniciadas/2")
     assert L.path_exists(spark, f"{lake}/_iniciadas/2")
+
+
+def test_the_files_of_a_folder_are_loaded_at_the_same_time(spark, landing, lake, monkeypatch):
+    write_delivery(landing, "2025-01-02", 1, {"vendas.csv": VENDAS_OK, "clientes.csv": CLIENTES_OK, "pedidos.csv": ["a", "1"]})
+    both, load = threading.Barrier(2, timeout=60), I.load_bronze_from_lake
+
+    def meeting(target, dataset, *args):
+        if dataset != "pedidos":
+            both.wait()  # fails unless the other file is loaded meanwhile
+        return load(target, dataset, *args)
+
+    monkeypatch.setattr(I, "load_bronze_from_lake", meeting)
+    folder, day = f"{landing}/dt_carga=2025-01-02/id_remessa=1", dt.date(2025, 1, 2)
+    # Sales take the place of the orders stored before them, as their lake name is the same.
+    report = I.ingest_folder(spark, folder, day, lake, lake_names={"vendas": "pedidos"}, load_ts=TS)
+    assert {r.st_carga for r in report.collect()} == {I.LOADED}
+    assert L.read_day(spark, lake, "pedidos", day).count() == spark.table("bronze.bronze_vendas").count() == 2
+    assert [r.a for r in spark.table("bronze.bronze_pedidos").collect()] == ["1"]
