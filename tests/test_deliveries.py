@@ -62,6 +62,31 @@ def test_parse_quotes_nulls_and_carriage_returns(spark, landing):
     assert (fields.nm_coluna, fields.tx_valor) == ("nome_cliente", 'Lima, "Dra." Ana')
 
 
+def test_lines_are_numbered_without_sorting_them(spark, landing):
+    write_delivery(landing, "2025-01-02", 1, {"vendas.csv": VENDAS_OK})
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for files too large to broadcast
+    try:
+        lines = D.read_delivery_lines(spark, landing)
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        assert {r.nr_linha: r.tx_linha for r in lines.collect()} == dict(enumerate(VENDAS_OK, 1))
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_the_lines_of_one_file_are_dealt_to_many_tasks(spark, landing):
+    write_delivery(landing, "2025-01-02", 1, {"vendas.csv": VENDAS_OK[:1] + VENDAS_OK[1:] * 50})
+    together = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(together)
+    spark.conf.set(together, "false")  # so few lines would be put together again
+    try:
+        lines = I.Deliveries(spark, landing).lines
+    finally:
+        spark.conf.set(together, before)
+    assert lines.count() == 101 and len(lines.inputFiles()) > 1
+
+
 def test_manifest_counts_lines_and_bytes(spark, landing):
     write_delivery(landing, "2025-01-02", 1, {"vendas.csv": VENDAS_OK, "notes.txt": ["x"]})
     m = D.delivery_manifest(D.list_delivery_files(spark, landing), D.read_delivery_lines(spark, landing)).collect()
@@ -139,6 +164,16 @@ def test_same_day_reload_replaces_only_that_day(spark, landing, lake):
     assert I.lake_day_listing(spark, lake, dt.date(2024, 1, 1)).count() == 0
 
 
+def test_deliveries_that_store_nothing_are_entered_with_the_one_before(spark, landing, lake):
+    write_delivery(landing, "2025-01-02", 1, {"vendas.csv": VENDAS_OK})
+    for number in (2, 3, 4):  # the last one of the day replaces the others
+        write_delivery(landing, "2025-01-03", number, {"vendas.csv": VENDAS_OK})
+    assert {r.st_carga for r in ingest(spark, landing, lake).values()} == {I.LOADED}
+    assert I.read_ledger(spark, lake).count() == 4
+    assert len(I.read_ledger(spark, lake).inputFiles()) == 2
+    assert sorted(os.listdir(f"{lake}/{I.STARTED}")) == ["1", "4"]
+
+
 def test_overwrite_off_fails_on_existing_day(spark, landing, lake):
     write_delivery(landing, "2025-01-02", 1, {"vendas.csv": VENDAS_OK})
     ingest(spark, landing, lake)

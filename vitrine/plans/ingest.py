@@ -108,7 +108,8 @@ class Deliveries:
             files = files.join(skip, "id_remessa", "left_anti")
             lines = lines.join(skip, "id_remessa", "left_anti")
         self.files = files
-        self.lines = stored(D.line_fields(lines), "delivery-lines")
+        # Dealt out evenly: tasks that read whole files would parse and check very different numbers of lines.
+        self.lines = stored(D.line_fields(lines.repartition("path", "nr_linha")), "delivery-lines")
         self.headers = self.lines.where(F.col("nr_linha") == 1).select("path", "id_remessa", "nm_arquivo", "cabecalho")
         self.parsed = D.under_headers(self.lines)
 
@@ -219,13 +220,17 @@ class Target:
     def _entries(self, status: list[tuple]) -> DataFrame:
         return self.spark.createDataFrame([(*row, self.load_ts) for row in status], _LEDGER_SCHEMA)
 
-    def stage_entries(self, files: list[Row], root: str) -> None:
-        """Write the ledger's entries for loaded files, to be entered delivery by delivery."""
-        entries = self._entries([(*r, self.lake_name(_stem(r["nm_arquivo"]))) for r in files])
-        _write_folders(entries.withColumn(_FOLDER, F.col("id_remessa")), root)
+    def stage_entries(self, turns: list[tuple[int, list[Row]]], root: str) -> None:
+        """Write the ledger's entries for loaded files, to be entered turn by turn: one file for each turn."""
+        rows = [
+            (*r, self.lake_name(_stem(r["nm_arquivo"])), self.load_ts, number) for number, files in turns for r in files
+        ]
+        entries = self.spark.createDataFrame(rows, f"{_LEDGER_SCHEMA}, {_FOLDER} long")
+        tasks = min(len(turns), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        _write_folders(entries.repartition(tasks, _FOLDER), root)
 
     def enter(self, delivery: int, root: str) -> None:
-        """Move a delivery's staged entries to the ledger."""
+        """Move the staged entries of a delivery's turn to the ledger."""
         L.move_files(self.spark, f"{root}/{_FOLDER}={delivery}", f"{self.lake_root}/{LEDGER}", f"remessa-{delivery}")
 
 
@@ -243,6 +248,20 @@ def _lasting(files: list[Row], newest: dict) -> list[Row]:
     return [r for r in files if newest[_stem(r["nm_arquivo"]), r["dt_carga"]] == r["id_remessa"]]
 
 
+def _turns(deliveries: list[tuple[int, dt.date, list[Row]]], newest: dict) -> list[tuple[int, list[Row]]]:
+    """The deliveries and their files in order, each with those after it that store nothing.
+
+    Nothing is stored of a delivery if later ones of its day replace all its files.
+    """
+    turns: list[tuple[int, list[Row]]] = []
+    for number, _, files in deliveries:
+        if turns and not _lasting(files, newest):
+            turns[-1][1].extend(files)
+        else:
+            turns.append((number, [*files]))
+    return turns
+
+
 def _load(target: Target, staged: dict, files: list[Row], newest: dict, tick: Callable[[], None]) -> None:
     """Store one delivery's staged files: each a snapshot, and bronze from those that are the newest of their dataset."""
     for r in sorted(_lasting(files, newest), key=lambda r: r["nm_arquivo"]):
@@ -348,8 +367,9 @@ def _write_deliveries(
         return
     with _staging(target) as root:
         staged = batch.stage(_lasting(loaded, newest), f"{root}/arquivos")
-        target.stage_entries(loaded, f"{root}/remessas")
-        for number, _, files in deliveries:
+        turns = _turns(deliveries, newest)
+        target.stage_entries(turns, f"{root}/remessas")
+        for number, files in turns:
             L.mark(target.spark, started(number))
             _load(target, staged, files, newest, tick)
             target.enter(number, f"{root}/remessas")
