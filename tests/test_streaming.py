@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tables import data_dir
 from vitrine.operators import conform as C
 from vitrine.operators import marts as M
+from vitrine.plans import ingest as I
 from vitrine.sources import tables as T
 from vitrine.streaming import jobs as S
 
@@ -112,3 +114,19 @@ def test_hourly_revenue_drops_only_late_rows(spark):
         S.hourly_revenue(spark, source, out, ck, lateness="1 day")
     got = {str(r.dt_hora): (r.qt_vendas, float(r.vl_receita)) for r in S.read_hourly_revenue(spark, out).collect()}
     assert got == {"2025-01-05 10:00:00": (1, 10.0), "2025-01-05 11:00:00": (1, 20.0), "2025-01-09 12:00:00": (1, 5.0)}
+
+
+def test_many_new_files_are_listed_by_few_tasks(spark, monkeypatch):
+    landing, seen, cores = tempfile.mkdtemp(prefix="vitrine-src-"), [], spark.sparkContext.defaultParallelism
+    for number in range(40 + cores):
+        folder = f"{landing}/dt_carga=2025-01-02/id_remessa={number}"
+        os.makedirs(folder)
+        with open(f"{folder}/vendas.csv", "w") as file:
+            file.write("a\n")
+    monkeypatch.setattr(I, "daily_ingest", lambda *args, only: seen.extend(only))
+    query = S.delivery_ingest(spark, landing, *dirs())
+    assert seen == list(range(40 + cores))
+    status = spark.sparkContext.statusTracker()
+    stages = [i for job in status.getJobIdsForGroup(str(query.runId)) for i in status.getJobInfo(job).stageIds]
+    listed = [found.numTasks for found in map(status.getStageInfo, stages) if found and found.name.startswith("start")]
+    assert listed and max(listed) <= cores
