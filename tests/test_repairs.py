@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.money import percent_diff
 from vitrine.operators.models import daily_revenue_forecast
 from vitrine.plans.ingest import VIOLATIONS, Deliveries, IngestStopped, daily_ingest
+from vitrine.plans.trusted import mend_channels
 from vitrine.sources.deliveries import split_fields
 
 
@@ -77,3 +78,16 @@ def test_overwrite_off_refuses_two_deliveries_of_a_day(spark, scratch):
     _deliver(f"{scratch}/landing", "2025-01-01", 2, "devolucoes.csv", "a\n2\n")
     with pytest.raises(FileExistsError):
         daily_ingest(spark, f"{scratch}/landing", f"{scratch}/lake", overwrite=False)
+
+
+def test_sales_are_not_dealt_by_channel_to_mend_it(spark):
+    rows = [("v1", "ecommerce"), ("v2", " Ecommerce"), ("v3", None), ("v4", "???")]
+    sales, limit = spark.createDataFrame(rows, "id_venda string, cd_canal string"), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for misspellings of unknown number
+    try:
+        mended = mend_channels(sales, ["ecommerce", "loja_fisica"])
+        assert "SortMergeJoin" not in mended._jdf.queryExecution().executedPlan().toString()
+        assert dict(map(tuple, mended.collect())) == {**dict(rows), "v2": "ecommerce"}
+    finally:
+        spark.conf.set(limit, before)

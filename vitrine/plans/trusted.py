@@ -23,7 +23,9 @@ def mend_channels(sales: DataFrame, accepted: list[str]) -> DataFrame:
     """``sales`` with each misspelt channel replaced by the accepted one it most likely means."""
     rejected = Q.rejected_values(sales, *CHANNEL, accepted)
     meant = Q.label_variant_report(rejected, {CHANNEL: accepted}).where("tx_sugestao IS NOT NULL")
-    mended = sales.join(meant.select(F.col("tx_valor").alias("cd_canal"), "tx_sugestao"), "cd_canal", "left")
+    meant = meant.select(F.col("tx_valor").alias("cd_canal"), "tx_sugestao")
+    # One row per misspelling: a shuffle by channel would leave all sales to a few tasks.
+    mended = sales.join(F.broadcast(meant), "cd_canal", "left")
     return mended.withColumn("cd_canal", F.coalesce("tx_sugestao", "cd_canal")).select(*sales.columns)
 
 
